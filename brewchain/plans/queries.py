@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewchain.operators import contracts, finance, fulfilment, ledgers, mix, replies, scorecards, tokens
 from brewchain.operators import normalize as nz
+from brewchain.plans import jobs
 from brewchain.plans.stages import Stages
+from brewchain.session import new_work_dir
+from brewchain.sources.tables import LogTables, stream_table
+from brewchain.streaming import monitors
 
 
 def _s(spark: SparkSession, base: str) -> Stages:
@@ -299,3 +303,51 @@ def reply_validity_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_token_counters(spark: SparkSession, base: str) -> DataFrame:
     return tokens.ingest_token_counters(_s(spark, base).tables.token_counters)
+
+
+def merge_token_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Seed a token store with the counter-file totals, then merge the model calls into it."""
+    s = _s(spark, base)
+    store = new_work_dir(spark, "token-store")
+    tokens.seed_token_store(spark, store, tokens.ingest_token_counters(s.tables.token_counters))
+    return tokens.merge_token_totals(spark, store, s.tables.model_calls)
+
+
+# -- jobs that write datasets ----------------------------------------------------------------
+
+def normalize_run_exports(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.normalize_run_exports(spark, _s(spark, base), new_work_dir(spark, "normalized"))
+
+
+def write_analysis_reports(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.write_analysis_reports(spark, _s(spark, base), new_work_dir(spark, "reports"))
+
+
+def export_runs_json(spark: SparkSession, base: str) -> DataFrame:
+    t = _s(spark, base).tables
+    tables = LogTables(
+        trade_log=t.trade_log, round_snapshots=t.round_snapshots, contract_log=t.contract_log,
+        demand_log=t.demand_log, dialogue_log=t.dialogue_log, run_models=t.run_models,
+    )
+    return jobs.export_runs_json(spark, tables, new_work_dir(spark, "export"))
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def token_usage_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the model calls through the running token totals and return the final totals."""
+    work = new_work_dir(spark, "token-stream")
+    query = monitors.start_token_usage_stream(stream_table(spark, base, "model_calls", 1), f"{work}/totals", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/totals")
+
+
+def round_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the snapshots through the round monitor and return the final per-round metrics."""
+    work = new_work_dir(spark, "round-monitor")
+    query = monitors.start_round_monitor_stream(
+        stream_table(spark, base, "round_snapshots", 1),
+        f"{work}/snapshots", f"{work}/metrics", f"{work}/alerts", f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return monitors.current_round_metrics(spark, f"{work}/metrics")
