@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewchain.functions.scan import running_max
-from brewchain.functions.text import valid_timestamp
+from brewchain.functions.text import parse_decimal_text, valid_timestamp
 from brewchain.operators.normalize import latest_snapshots, run_round_range
 from brewchain.params import DEFAULT_PARAMS, GameParams
 
@@ -91,7 +91,7 @@ def contract_ordinals(created: DataFrame) -> DataFrame:
         .select("run_id", "contract_id")
         .distinct()
     )
-    numeric = F.col("contract_id").try_cast("double")
+    numeric = parse_decimal_text(F.col("contract_id"))
     w = Window.partitionBy("run_id").orderBy(numeric.isNull(), numeric, F.col("contract_id"))
     return ids.select("run_id", "contract_id", F.row_number().over(w).cast("long").alias("ordinal"))
 
