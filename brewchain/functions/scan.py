@@ -4,14 +4,15 @@ A plain ``Window.partitionBy(run_id).orderBy(round)`` sends every row of a run t
 single very long run can hold a large share of all rows. These helpers cut each group's order key
 into blocks of ``width`` values and
 
-1. gather each block's rows into one sorted array (a block holds at most ``width`` rows, so no
-   group is ever collected whole),
-2. scan each block's array with ``aggregate`` (many tasks, one per block),
-3. scan the per-block summaries with a window (one small row per block),
-4. ``inline`` the rows back with the block offset applied.
+1. scan inside each block with a window partitioned by (group, block), so no window partition
+   holds more than ``width`` order values,
+2. gather each block's rows into one row (bounded by the block width; the data is already
+   partitioned by block, so this adds no shuffle) together with the block's summary,
+3. scan the block summaries with a window over the group (one small row per block),
+4. explode the rows back with the block offset applied.
 
-The input is referenced once, so chaining helpers keeps plans linear in size, and the result equals
-the plain window. A group shorter than ``width`` is a single block.
+The input is referenced once (no self-join), so chaining helpers keeps plans linear in size, and
+the result equals the plain window. A group shorter than ``width`` is a single block.
 
 Order columns must be integral and unique within each group; group keys must not be null.
 """
@@ -26,35 +27,27 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1024
 
 _UNB = Window.unboundedPreceding
+_CUR = Window.currentRow
 
 
-def _gather(df: DataFrame, by: Sequence[str], block: Column, order: Sequence[Column], extra: dict) -> DataFrame:
-    """One row per (group, block) with its rows sorted by ``order`` in ``_rows``.
+def _blocked(df: DataFrame, order: str, width: int) -> DataFrame:
+    return df.withColumn("_blk", F.floor(F.col(order) / F.lit(width)).cast("long"))
 
-    Each element is ``struct(_o0.., <extra>.., _r)`` where ``_r`` is the original row.
-    """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [v.alias(k) for k, v in extra.items()]
-    elem = F.struct(*fields, row.alias("_r"))
-    return df.groupBy(*[F.col(c) for c in by], block.alias("_blk")).agg(F.sort_array(F.collect_list(elem)).alias("_rows"))
 
+def _gather(d: DataFrame, by: Sequence[str], keep: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """One row per (group, block): the block's rows (columns ``keep``) and its summary."""
+    row = F.struct(*[F.col(c) for c in keep])
+    return d.groupBy(*by, "_blk").agg(F.collect_list(row).alias("_rows"), *aggs)
 
-def _blocks_window(by: Sequence[str]) -> Window:
-    return Window.partitionBy(*by).orderBy("_blk").rowsBetween(_UNB, -1)
 
+def _spread(g: DataFrame, keep: Sequence[str], computed: dict) -> DataFrame:
+    """Explode the gathered rows back, adding columns computed from row fields and block values."""
+    e = g.select("*", F.explode("_rows").alias("_e"))
+    return e.select(*[F.col("_e")[c].alias(c) for c in keep], *[fn().alias(name) for name, fn in computed.items()])
 
-def _inline(g: DataFrame, columns: Sequence[str], computed: dict) -> DataFrame:
-    """Explode ``_rows`` zipped with ``_scan`` back to rows, adding computed columns.
 
-    ``computed`` maps output names to functions of (row element, scan element) columns.
-    """
-    zipped = F.arrays_zip(F.col("_rows").alias("x"), F.col("_scan").alias("s"))
-    e = g.select("*", F.explode(zipped).alias("_e"))
-    return e.select(
-        *[F.col("_e.x._r")[c].alias(c) for c in columns],
-        *[fn(F.col("_e.x"), F.col("_e.s"), F.col("_e")).alias(name) for name, fn in computed.items()],
-    )
+def _blocks_before(by: Sequence[str]) -> Window:
+    return Window.partitionBy(*by).orderBy("_blk").rowsBetween(_UNB, -1)
 
 
 def prefix_sum(
@@ -76,36 +69,32 @@ def prefix_sum(
     """
     by = list(by)
     columns = df.columns
-    block = F.floor(F.col(order) / F.lit(width)).cast("long")
-    v = F.coalesce(value.cast("double"), F.lit(0.0))
-    g = _gather(df, by, block, [F.col(order)], {"_v": v})
-    zero = F.struct(
-        F.array().cast("array<struct<c:double,mn:double,mx:double>>").alias("l"),
-        F.lit(0.0).alias("c"),
-        F.lit(float("inf")).alias("mn"),
-        F.lit(float("-inf")).alias("mx"),
-    )
-
-    def step(acc, x):
-        c = acc["c"] + x["_v"]
-        mn = F.least(acc["mn"], c)
-        mx = F.greatest(acc["mx"], c)
-        return F.struct(
-            F.array_append(acc["l"], F.struct(c.alias("c"), mn.alias("mn"), mx.alias("mx"))).alias("l"),
-            c.alias("c"), mn.alias("mn"), mx.alias("mx"),
-        )
-
-    g = g.withColumn("_acc", F.aggregate("_rows", zero, step)).withColumn("_scan", F.col("_acc.l"))
-    w = _blocks_window(by)
-    g = g.withColumn("_off", F.coalesce(F.sum("_acc.c").over(w), F.lit(0.0)))
-    g = g.withColumn("_pmin", F.min(F.col("_off") + F.col("_acc.mn")).over(w))
-    g = g.withColumn("_pmax", F.max(F.col("_off") + F.col("_acc.mx")).over(w))
-    computed = {out: lambda x, s, e: F.col("_off") + s["c"]}
+    d = _blocked(df, order, width).withColumn("_v", F.coalesce(value.cast("double"), F.lit(0.0)))
+    w_in = Window.partitionBy(*by, "_blk").orderBy(order).rowsBetween(_UNB, _CUR)
+    d = d.withColumn("_loc", F.sum("_v").over(w_in))
+    keep = columns + ["_loc"]
+    aggs = [F.sum("_v").alias("_tot")]
+    if running_min:
+        d = d.withColumn("_lmin", F.min("_loc").over(w_in))
+        keep.append("_lmin")
+        aggs.append(F.min("_loc").alias("_bmin"))
+    if running_max:
+        d = d.withColumn("_lmax", F.max("_loc").over(w_in))
+        keep.append("_lmax")
+        aggs.append(F.max("_loc").alias("_bmax"))
+    g = _gather(d, by, keep, aggs)
+    w = _blocks_before(by)
+    g = g.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0.0)))
+    if running_min:
+        g = g.withColumn("_pmin", F.min(F.col("_off") + F.col("_bmin")).over(w))
+    if running_max:
+        g = g.withColumn("_pmax", F.max(F.col("_off") + F.col("_bmax")).over(w))
+    computed = {out: lambda: F.col("_off") + F.col("_e._loc")}
     if running_min:
-        computed[running_min] = lambda x, s, e: F.least(F.col("_pmin"), F.col("_off") + s["mn"])
+        computed[running_min] = lambda: F.least(F.col("_pmin"), F.col("_off") + F.col("_e._lmin"))
     if running_max:
-        computed[running_max] = lambda x, s, e: F.greatest(F.col("_pmax"), F.col("_off") + s["mx"])
-    return _inline(g, columns, computed)
+        computed[running_max] = lambda: F.greatest(F.col("_pmax"), F.col("_off") + F.col("_e._lmax"))
+    return _spread(g, columns, computed)
 
 
 def running_max(
@@ -118,32 +107,28 @@ def running_max(
 ) -> DataFrame:
     """Add ``out``, the largest non-null ``value`` over the group's rows up to this one.
 
-    Rows are ordered by ``order`` (then by the whole row, so ties are deterministic); ``block``
-    must be a non-decreasing function of that order, such as an hour bucket of a timestamp.
+    Rows are ordered by ``order`` (ties in row order, as a rows frame); ``block`` must be a
+    non-decreasing function of that order, such as an hour bucket of a timestamp.
     """
     by = list(by)
     columns = df.columns
-    g = _gather(df, by, block, [F.col(c) for c in order], {"_v": value})
-    zero = F.struct(F.array().cast("array<struct<m:double>>").alias("l"), F.lit(None).cast("double").alias("m"))
-
-    def step(acc, x):
-        m = F.greatest(acc["m"], x["_v"].cast("double"))
-        return F.struct(F.array_append(acc["l"], F.struct(m.alias("m"))).alias("l"), m.alias("m"))
-
-    g = g.withColumn("_acc", F.aggregate("_rows", zero, step)).withColumn("_scan", F.col("_acc.l"))
-    g = g.withColumn("_pmax", F.max("_acc.m").over(_blocks_window(by)))
-    return _inline(g, columns, {out: lambda x, s, e: F.greatest(F.col("_pmax"), s["m"])})
+    d = df.withColumn("_blk", block).withColumn("_v", value.cast("double"))
+    w_in = Window.partitionBy(*by, "_blk").orderBy(*list(order)).rowsBetween(_UNB, _CUR)
+    d = d.withColumn("_lmax", F.max("_v").over(w_in))
+    g = _gather(d, by, columns + ["_lmax"], [F.max("_v").alias("_bmax")])
+    g = g.withColumn("_pmax", F.max("_bmax").over(_blocks_before(by)))
+    return _spread(g, columns, {out: lambda: F.greatest(F.col("_pmax"), F.col("_e._lmax"))})
 
 
 def position(df: DataFrame, by: Sequence[str], order: str, out: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out``, the 1-based position of the row in its group by ``order``."""
     by = list(by)
     columns = df.columns
-    block = F.floor(F.col(order) / F.lit(width)).cast("long")
-    g = _gather(df, by, block, [F.col(order)], {})
-    g = g.withColumn("_scan", F.sequence(F.lit(1), F.size("_rows")).cast("array<long>"))
-    g = g.withColumn("_off", F.coalesce(F.sum(F.size("_rows")).over(_blocks_window(by)), F.lit(0)))
-    return _inline(g, columns, {out: lambda x, s, e: (F.col("_off") + s).cast("long")})
+    d = _blocked(df, order, width)
+    d = d.withColumn("_lrn", F.row_number().over(Window.partitionBy(*by, "_blk").orderBy(order)))
+    g = _gather(d, by, columns + ["_lrn"], [F.count(F.lit(1)).alias("_n")])
+    g = g.withColumn("_off", F.coalesce(F.sum("_n").over(_blocks_before(by)), F.lit(0)))
+    return _spread(g, columns, {out: lambda: (F.col("_off") + F.col("_e._lrn")).cast("long")})
 
 
 def previous_row(
@@ -157,12 +142,8 @@ def previous_row(
     """Add ``out``, a struct of ``cols`` from the group's previous row by ``order`` (null for the first)."""
     by = list(by)
     columns = df.columns
-    block = F.floor(F.col(order) / F.lit(width)).cast("long")
-    g = _gather(df, by, block, [F.col(order)], {"_c": F.struct(*[F.col(c) for c in cols])})
-    g = g.withColumn("_last", F.element_at("_rows", -1)["_c"])
+    d = _blocked(df, order, width).withColumn("_cur", F.struct(*[F.col(c) for c in cols]))
+    d = d.withColumn("_lag", F.lag("_cur").over(Window.partitionBy(*by, "_blk").orderBy(order)))
+    g = _gather(d, by, columns + ["_lag"], [F.max_by("_cur", F.col(order)).alias("_last")])
     g = g.withColumn("_plast", F.lag("_last").over(Window.partitionBy(*by).orderBy("_blk")))
-    g = g.withColumn(
-        "_scan",
-        F.transform("_rows", lambda x, i: F.when(i == 0, F.col("_plast")).otherwise(F.col("_rows")[i - 1]["_c"])),
-    )
-    return _inline(g, columns, {out: lambda x, s, e: s})
+    return _spread(g, columns, {out: lambda: F.coalesce(F.col("_e._lag"), F.col("_plast"))})

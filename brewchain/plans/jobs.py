@@ -95,17 +95,24 @@ def write_analysis_reports(spark: SparkSession, stages: Stages, out_dir: str, fm
     s = stages
     p = s.p
     timeline = contracts.contract_timeline(s.created, s.terminations)
+    attributed = s.stage("attributed", s.attributed)
     reports = {
-        "1_money_cumulative": finance.money_cumulative(s.states, s.demand, p).orderBy("run_id", "round"),
-        "2_profit_per_round": finance.money_delta(s.states, s.demand, p).orderBy("run_id", "round"),
-        "3_value_cumulative": finance.value_cumulative(s.states, s.demand, p).orderBy("run_id", "round"),
-        "4_value_per_round": finance.value_delta(s.states, s.demand, p).orderBy("run_id", "round"),
-        "5_supply_structure": mix.supply_mix_volume(s.attributed, s.transactions).orderBy("run_id", "round"),
-        "5_supply_structure_money": mix.supply_mix_money(s.attributed, s.transactions).orderBy("run_id", "round"),
-        "6_contract_timeline": timeline.orderBy("run_id", "ordinal", "seq").select("run_id", *TIMELINE_REPORT_COLUMNS),
+        "1_money_cumulative": (finance.money_cumulative(s.states, s.demand, p), ("run_id", "round")),
+        "2_profit_per_round": (finance.money_delta(s.states, s.demand, p), ("run_id", "round")),
+        "3_value_cumulative": (finance.value_cumulative(s.states, s.demand, p), ("run_id", "round")),
+        "4_value_per_round": (finance.value_delta(s.states, s.demand, p), ("run_id", "round")),
+        "5_supply_structure": (mix.supply_mix_volume(attributed, s.transactions), ("run_id", "round")),
+        "5_supply_structure_money": (mix.supply_mix_money(attributed, s.transactions), ("run_id", "round")),
+        "6_contract_timeline": (timeline, ("run_id", "ordinal", "seq")),
     }
-    for name, df in reports.items():
-        _write(df, f"{out_dir}/{name}", fmt)
+    for name, (df, order) in reports.items():
+        # Stage the report first: the range partitioning of the ordered write samples its input,
+        # which is then a small Parquet read instead of a second run of the whole report.
+        staged = s.stage(f"report_{name}", df)
+        ordered = staged.orderBy(*order)
+        if name == "6_contract_timeline":
+            ordered = ordered.select("run_id", *TIMELINE_REPORT_COLUMNS)
+        _write(ordered, f"{out_dir}/{name}", fmt)
     t = s.tables
     runs = _runs(t.trade_log, t.round_snapshots, t.demand_log, t.contract_log)
     return _counts(spark, runs, out_dir, REPORT_DATASETS, fmt, "report")

@@ -34,6 +34,10 @@ class Stages:
     def from_folder(cls, spark: SparkSession, base: str, **kw) -> "Stages":
         return cls(spark, _FolderTables(spark, base), **kw)
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under this pipeline's work folder and read it back."""
+        return self._stage(name, df)
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
