@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewchain.functions.scan import prefix_sum
-from brewchain.operators.normalize import (
-    QUANTITY_KEYS,
-    _candidate_flags,
-    transactions_with_extra,
-    whole_run_quantity,
-)
+from brewchain.operators.normalize import _candidate_flags, transactions_with_extra, whole_run_quantity
 from brewchain.params import MIX_TYPES
 
 DELIVERY_COLUMNS = ["run_id", "seq", "round", "from_party", "to_party", "qty", "money", "type_norm", "in_volume", "in_money"]
@@ -42,7 +37,7 @@ def internal_deliveries(trade_log: DataFrame) -> DataFrame:
     )
     flags = _candidate_flags(kept, [F.bool_or(F.col("qty").isNotNull()).alias("_any_qty")])
     kept = kept.join(flags, "run_id", "left")
-    qty = F.when(F.col("_any_qty"), F.col("qty")).otherwise(whole_run_quantity(kept, flags))
+    qty = F.when(F.col("_any_qty"), F.col("qty")).otherwise(whole_run_quantity())
     return kept.select(
         "run_id",
         "seq",

@@ -91,8 +91,11 @@ def quantity_candidates(df: DataFrame) -> DataFrame:
     return df
 
 
-def whole_run_quantity(df: DataFrame, flags: DataFrame) -> Column:
-    """The whole-run rule: the first key numeric in any row of the run gives every row's qty."""
+def whole_run_quantity() -> Column:
+    """The whole-run rule: the first key numeric in any row of the run gives every row's qty.
+
+    Reads the per-run ``_has_<key>`` flags and the row's ``_q_<key>`` candidates.
+    """
     expr = None
     for key in QUANTITY_KEYS:
         cond = F.col(f"_has_{key}")
@@ -114,7 +117,7 @@ def transactions_with_extra(trade_log: DataFrame) -> DataFrame:
     flags = _candidate_flags(tx, [F.bool_or(F.col("beer").isNotNull()).alias("_has_beer")])
     tx = tx.join(flags, "run_id", "left")
     row_fill = F.coalesce(F.col("beer").cast("double"), *[F.col(f"_q_{k}") for k in QUANTITY_KEYS])
-    qty = F.when(F.col("_has_beer"), row_fill).otherwise(whole_run_quantity(tx, flags))
+    qty = F.when(F.col("_has_beer"), row_fill).otherwise(whole_run_quantity())
     return tx.select(
         "run_id",
         "seq",

@@ -150,3 +150,16 @@ def test_money_delta_gaps_and_nulls(spark):
     demand = nz.normalize_market_demand(spark.createDataFrame([], TABLE_SCHEMAS["demand_log"]))
     got = {r["round"]: r["Factory_money_delta"] for r in finance.money_delta(nz.normalize_round_states(snaps), demand).collect()}
     assert got == {1: 100.0, 2: None, 3: None}
+
+
+def test_storage_cap_discards_excess(spark):
+    # Opening 900 after round 1, then 300 more arrive: 200 are discarded.
+    tx = nz.normalize_transactions(spark.createDataFrame(
+        [("c", 1, 1, "Factory", "Wholesale", 600, 0.0, "delivery_fixed", None, None),
+         ("c", 2, 2, "Factory", "Wholesale", 300, 0.0, "delivery_fixed", None, None)], TABLE_SCHEMAS["trade_log"]))
+    clamped = spark.createDataFrame([], "run_id string, round bigint, kind string, qty bigint")
+    demand = spark.createDataFrame([("c", r, r, 300, None) for r in (1, 2, 3, 4)], TABLE_SCHEMAS["demand_log"])
+    inv = {r["round"]: r for r in ledgers.inventory_ledger(tx, clamped, demand).filter("company = 'Wholesale'").collect()}
+    assert (inv[2]["closing"], inv[2]["discarded"]) == (900, 0)
+    assert (inv[3]["opening"], inv[3]["arrived"], inv[3]["closing"], inv[3]["discarded"], inv[3]["storage_cost"]) == (900, 300, 1000, 200, 500)
+    assert (inv[4]["opening"], inv[4]["closing"], inv[4]["discarded"]) == (1000, 1000, 0)
