@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewchain.operators import contracts, finance, mix
+from brewchain.operators import normalize as nz
 from brewchain.params import DEFAULT_PARAMS, GameParams
 from brewchain.plans.stages import Stages
 from brewchain.sources import documents as docs_io
@@ -81,10 +82,12 @@ def normalize_run_exports(spark: SparkSession, stages: Stages, out_dir: str, fmt
         "round_states_normalized": s.states,
         "market_demand_normalized": s.demand,
         "contracts_events": s.events,
-        "contracts_created_normalized": s.created,
     }
     for name, df in datasets.items():
         _write(df, f"{out_dir}/{name}", fmt)
+    # Created contracts are derived from the events just written rather than normalized again.
+    events = spark.read.parquet(f"{out_dir}/contracts_events") if fmt == "parquet" else s.events
+    _write(nz.created_contracts(events), f"{out_dir}/contracts_created_normalized", fmt)
     t = s.tables
     runs = _runs(t.trade_log, t.round_snapshots, t.demand_log, t.contract_log)
     return _counts(spark, runs, out_dir, NORMALIZED_DATASETS, fmt, "dataset")
