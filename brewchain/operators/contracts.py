@@ -198,7 +198,7 @@ def active_contracts_check(states: DataFrame, schedule: DataFrame) -> DataFrame:
         .groupBy("run_id", "round", "company")
         .agg(F.count(F.lit(1)).alias("derived"))
     )
-    latest = latest_snapshots(states).select(
+    latest = latest_snapshots(states, ["active_contracts_reported"]).select(
         "run_id", "round", "company", F.col("active_contracts_reported").alias("reported")
     )
     return latest.join(live, ["run_id", "round", "company"], "left").select(

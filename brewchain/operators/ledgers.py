@@ -154,7 +154,7 @@ def cash_ledger(
     net = F.col("trade") + F.col("fees") + F.col("sales") + F.col("fines") + F.col("storage") + F.col("production")
     g = g.withColumn("net", net)
     g = prefix_sum(g, ["run_id", "company"], "round", F.col("net"), "_cum")
-    snap = latest_snapshots(states).select(*keys, F.col("money").alias("snapshot_money"))
+    snap = latest_snapshots(states, ["money"]).select(*keys, F.col("money").alias("snapshot_money"))
     g = g.join(snap, keys, "left")
     balance = F.lit(p.starting_money) + F.col("_cum")
     return g.select(
@@ -168,7 +168,7 @@ def cash_ledger(
 def snapshot_reconciliation(cash: DataFrame, inventory: DataFrame, states: DataFrame) -> DataFrame:
     """Audit each snapshot against the rebuilt cash and stock ledgers."""
     keys = ["run_id", "company", "round"]
-    snap = latest_snapshots(states).select(*keys, "inventory")
+    snap = latest_snapshots(states, ["inventory"]).select(*keys, "inventory")
     d = (
         snap.join(cash.select(*keys, F.col("residual").alias("cash_residual")), keys, "inner")
         .join(inventory.select(*keys, "closing"), keys, "left")

@@ -172,12 +172,15 @@ def normalize_round_states(round_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshots(states: DataFrame) -> DataFrame:
+def latest_snapshots(states: DataFrame, columns=None) -> DataFrame:
     """One snapshot per run, round and company: the one with the largest seq.
 
     A grouped ``max_by`` (partial aggregation on the map side) rather than a ranking window.
+    ``columns`` limits the carried columns, so the scan reads only those (a struct built inside
+    an aggregate is not pruned by the optimizer).
     """
-    cols = [c for c in states.columns if c not in ("run_id", "round", "company")]
+    keys = ("run_id", "round", "company")
+    cols = [c for c in (columns or states.columns) if c not in keys]
     return (
         states.filter(F.col("round").isNotNull())
         .groupBy("run_id", "round", "company")

@@ -34,7 +34,7 @@ def round_metrics(states: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFram
     """Each company's per-round feedback: changes in money, stock and backlog against its
     previous snapshot, storage cost, the backlog fee estimated on the opening backlog, and the
     ending values. The first snapshot compares with the starting values."""
-    latest = latest_snapshots(states).select(
+    latest = latest_snapshots(states, ["money", "inventory", "backlog_units"]).select(
         "run_id", "company", "round",
         F.col("money").alias("ending_money"),
         F.col("inventory").alias("ending_inventory"),
@@ -60,7 +60,7 @@ def round_metrics(states: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFram
 
 def first_bankruptcy(states: DataFrame) -> DataFrame:
     """First round a company's money fell strictly below zero, per run; ties in chain order."""
-    neg = latest_snapshots(states).filter(F.col("money") < 0)
+    neg = latest_snapshots(states, ["money"]).filter(F.col("money") < 0)
     order = F.struct(F.col("round"), chain_rank(F.col("company")), F.col("company"))
     return neg.groupBy("run_id").agg(F.min_by(F.struct("round", "company", "money"), order).alias("_b")).select(
         "run_id", "_b.round", "_b.company", "_b.money"
@@ -70,7 +70,7 @@ def first_bankruptcy(states: DataFrame) -> DataFrame:
 def final_scores(states: DataFrame, created: DataFrame, terminations: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
     """Last money and stock of each company, its value at its own price, and its completed and
     ongoing contracts (terminated ones left out)."""
-    latest = latest_snapshots(states)
+    latest = latest_snapshots(states, ["money", "inventory"])
     last = latest.groupBy("run_id", "company").agg(
         F.max_by(F.struct("round", "money", "inventory"), F.col("round")).alias("_l")
     ).select("run_id", "company", F.col("_l.round").alias("last_round"), "_l.money", "_l.inventory")
