@@ -237,9 +237,11 @@ def normalize_contract_events(contract_log: DataFrame) -> DataFrame:
     ev = contract_log.dropDuplicates(["run_id", "seq"])
     flags = ev.groupBy("run_id").agg(F.bool_or(F.col("contract_id").isNotNull()).alias("_has_id"))
     ev = ev.join(flags, "run_id", "left")
-    unnumbered = position(ev.filter(~F.col("_has_id")), ["run_id"], "seq", "_pos")
-    numbered = ev.filter(F.col("_has_id")).withColumn("_pos", F.lit(None).cast("long"))
-    ev = numbered.unionByName(unnumbered)
+    # Number the events of runs without ids from a narrow (run_id, seq) projection, so the
+    # numbering carries no other column and later scans can prune the log.
+    keys = ev.filter(~F.col("_has_id")).select("run_id", "seq")
+    positions = position(keys, ["run_id"], "seq", "_pos")
+    ev = ev.join(positions, ["run_id", "seq"], "left")
     return ev.select(
         "run_id",
         "seq",
