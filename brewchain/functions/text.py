@@ -24,7 +24,7 @@ FLOAT_PATTERN = (
 )
 
 # Timestamps the game's logger writes: date, T or one space, time with up to six fraction digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def py_strip(col: Column) -> Column:

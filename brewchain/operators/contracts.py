@@ -52,11 +52,17 @@ def infer_event_round(events: DataFrame, starts: DataFrame) -> DataFrame:
     ).filter(F.col("_kind") == 1)
     first_round = starts.groupBy("run_id").agg(F.min("round").cast("long").alias("_first"))
     found = scanned.join(first_round, "run_id", "left").select(
-        "run_id", "seq", F.coalesce(F.col("_asof"), F.col("_first")).alias("inferred_round")
+        "run_id", "seq", F.coalesce(F.col("_asof").cast("long"), F.col("_first")).alias("inferred_round")
     )
     return ev.join(found, ["run_id", "seq"], "left").select("run_id", "seq", "action", "ts", "inferred_round")
 
 
+def ended_contracts(events: DataFrame) -> DataFrame:
+    """The ids (run_id, contract_id) of all contracts that were broken or mutually cancelled."""
+    ended = F.col("contract_id").isNotNull() & F.upper("action").isin("BROKEN", "MUTUALLY_CANCELLED")
+    return events.where(ended).select("run_id", "contract_id").distinct()
+
+
 def contract_terminations(events: DataFrame, inferred: DataFrame) -> DataFrame:
     """Round each contract was broken and round it was mutually cancelled, found independently.
 

@@ -67,15 +67,14 @@ def first_bankruptcy(states: DataFrame) -> DataFrame:
     )
 
 
-def final_scores(states: DataFrame, created: DataFrame, terminations: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
+def final_scores(states: DataFrame, created: DataFrame, ended: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
     """Last money and stock of each company, its value at its own price, and its completed and
-    ongoing contracts (terminated ones left out)."""
+    ongoing contracts, without those in ``ended`` (run_id, contract_id)."""
     latest = latest_snapshots(states, ["money", "inventory"])
     last = latest.groupBy("run_id", "company").agg(
         F.max_by(F.struct("round", "money", "inventory"), F.col("round")).alias("_l")
     ).select("run_id", "company", F.col("_l.round").alias("last_round"), "_l.money", "_l.inventory")
     run_last = latest.groupBy("run_id").agg(F.max("round").alias("_R"))
-    ended = terminations.select("run_id", "contract_id").distinct()
     kept = created.join(ended, ["run_id", "contract_id"], "left_anti")
     parties = kept.select(
         "run_id", "seq", "start_round", "planned_end_round",

@@ -166,7 +166,7 @@ class Stages:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scorecards.final_scores(self.states, self.created, self.terminations, self.p)
+        return scorecards.final_scores(self.states, self.created, contracts.ended_contracts(self.events), self.p)
 
     @cached_property
     def bankruptcies(self) -> DataFrame:

@@ -84,3 +84,10 @@ def test_retry_rescues(spark):
     validated = replies.validate_replies(replies.clean_replies(df))
     got = {r["request_id"]: (r["attempts_seen"], r["attempts_used"], r["answer"]) for r in replies.resolve_attempts(validated, df).collect()}
     assert got == {10: (2, 2, "yes"), 11: (2, 2, None)}
+
+
+def test_timestamp_with_a_trailing_newline_is_invalid(spark):
+    from brewchain.functions.text import valid_timestamp
+
+    texts = spark.createDataFrame([("2026-01-02T03:04:05",), ("2026-01-02T03:04:05\n",)], "ts string")
+    assert [r[0] is None for r in texts.select(valid_timestamp(texts["ts"])).collect()] == [False, True]
