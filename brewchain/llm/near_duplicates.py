@@ -10,6 +10,8 @@ How it stays linear in the input:
 - Two similar documents share most of their retained values (``_least_shared``). A document that has
   fewer values in common with all others drops out at once. The rest get a larger sketch and are
   listed only under their rarest values, so a passage that many documents share lists none of them.
+- Shingles that only one document has can't be shared. Counted over the full sets, they bound what a
+  pair has in common, which rules out most pairs among copies with different edits.
 - A list first compares its members with one of them, the hub: the one with the fewest values of its
   own, from which the others tend to be copied. That joins a large group of copies with as many
   comparisons as it has members. Only members that are then still in different groups are compared
@@ -30,6 +32,7 @@ from brewchain.sources.work import WorkTables
 
 HUB_ROUNDS = 2
 WIDE = 4  # the second sketch's size, in first sketches
+SALTS = 32  # tasks that the documents of one set of copies are dealt to
 
 
 def near_duplicates(
@@ -47,7 +50,7 @@ def near_duplicates(
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = work.save("sketches", source.mapInArrow(_sketcher(words, sketch_size), "doc_id long, n_shingles long, set_id string, sketch array<long>"))
 
-    copies = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"))
+    copies = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n_copies"))
     reps = sets.join(copies, [sets.set_id == copies.set_id, sets.doc_id == copies.rep]).select("rep", "sketch").dropDuplicates(["rep"])
     similar = work.save("similar", _shared_values(reps, threshold, sketch_size).select("rep"))
     full = work.save(
@@ -55,7 +58,7 @@ def near_duplicates(
         source.join(similar.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_full_sets(words), "rep long, shingles array<long>"),
     )
     wide = full.select("rep", F.size("shingles").alias("n"), F.slice("shingles", 1, WIDE * sketch_size).alias("sketch"))
-    lists = work.save("lists", _inverted_lists(wide, threshold, WIDE * sketch_size))
+    lists = work.save("lists", _inverted_lists(wide, _unique_shingles(full), threshold, WIDE * sketch_size))
     listed = work.save("listed", lists.select("rep").distinct())
 
     confirmed = _Confirmed(work, wide, full, threshold, WIDE * sketch_size)
@@ -67,9 +70,12 @@ def near_duplicates(
     labels = work.save("groups", labels)
     work.drop("lists", "full_sets", "similar")
 
-    member = copies.join(labels, "rep", "left").select("set_id", F.coalesce("component", "rep").alias("component"))
+    # documents alone in their set and group need no partner here; the others' sets are repeated for each salt
+    member = copies.join(labels, "rep", "left").where("n_copies > 1 or component != rep")
+    member = member.select("set_id", F.coalesce("component", "rep").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     component = F.coalesce("component", "doc_id")
-    return sets.join(member, "set_id", "left").select(
+    salted = sets.select("doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    return salted.join(member, ["set_id", "salt"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
@@ -125,22 +131,26 @@ def _shared_values(sketches: DataFrame, threshold: float, k: int) -> DataFrame:
     )
 
 
-def _inverted_lists(sketches: DataFrame, threshold: float, k: int) -> DataFrame:
+def _unique_shingles(full: DataFrame) -> DataFrame:
+    """Rows (rep, own): how many shingles of a document no other one has; documents without any are left out."""
+    values = full.select("rep", F.explode("shingles").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("rep"))
+    return values.where("n = 1").groupBy("rep").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _inverted_lists(sketches: DataFrame, unique: DataFrame, threshold: float, k: int) -> DataFrame:
     """Rows (value, rep, n, own, most): each document under its rarest shared values.
 
-    ``own`` is the share of its values that no other document has, ``most`` how many of its ``n``
-    shingles it can have in common with another.
+    ``own`` is the share of its ``n`` shingles that no other document has, ``most`` how many it can have
+    in common with another.
 
     Sketches with ``c`` values in common also have one in common outside the ``c - 1`` most frequent
     shared values of either.
     """
-    own = 1 - F.size("shared") / F.col("size")
-    unsure = F.when(F.col("size") < k, 0).otherwise(6 * F.sqrt(own * (1 - own) / k))
+    own = F.coalesce("own", F.lit(0))
     return (
         _shared_values(sketches, threshold, k)
-        .join(sketches.select("rep", "n"), "rep")
-        .withColumns({"own": own, "most": F.col("n") * (1 - own + unsure)})
-        .select("rep", "n", "own", "most", F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least") + 1)).alias("s"))
+        .join(sketches.select("rep", "n").join(unique, "rep", "left"), "rep")
+        .select("rep", "n", (own / F.col("n")).alias("own"), (F.col("n") - own).alias("most"), F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least") + 1)).alias("s"))
         .select("s.value", "rep", "n", "own", "most")
     )
 
