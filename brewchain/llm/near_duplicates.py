@@ -213,11 +213,16 @@ class _Confirmed:
         return not links.isEmpty()
 
     def _likely(self, pairs: DataFrame) -> DataFrame:
-        """Pairs whose union's sketch doesn't rule them out (five standard deviations below the threshold)."""
+        """Pairs whose union's sketch doesn't rule them out.
+
+        A full sketch is a sample, so five standard deviations below the threshold pass; a smaller one holds
+        the whole union and is exact.
+        """
         union = F.slice(F.array_sort(F.array_union("left", "right")), 1, self.size)
         both = F.size(F.array_intersect(union, F.array_intersect("left", "right")))
         n, t = F.size(union), self.threshold
-        return self._beside(pairs, self.sketches, "sketch").where(both >= n * t - 5 * F.sqrt(n * t * (1 - t))).select("a", "b")
+        slack = F.when(n < self.size, 1e-9).otherwise(5 * F.sqrt(n * t * (1 - t)))
+        return self._beside(pairs, self.sketches, "sketch").where(both >= n * t - slack).select("a", "b")
 
     @staticmethod
     def _beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
