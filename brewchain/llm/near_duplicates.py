@@ -11,7 +11,8 @@ How it stays linear in the input:
   fewer values in common with all others drops out at once. The rest get a larger sketch and are
   listed only under their rarest values, so a passage that many documents share lists none of them.
 - Shingles that only one document has can't be shared. Counted over the full sets, they bound what a
-  pair has in common, which rules out most pairs among copies with different edits.
+  pair has in common. So does the place of a list's value among a document's values, rarest first: a pair
+  shares none before the first that it shares. This rules out copies of one text with different edits.
 - A list first compares its members with one of them, the hub: the one with the fewest values of its
   own, from which the others tend to be copied. That joins a large group of copies with as many
   comparisons as it has members. Only members that are then still in different groups are compared
@@ -57,14 +58,15 @@ def near_duplicates(
         "full_sets",
         source.join(similar.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_full_sets(words), "rep long, shingles array<long>"),
     )
-    wide = full.select("rep", F.size("shingles").alias("n"), F.slice("shingles", 1, WIDE * sketch_size).alias("sketch"))
-    lists = work.save("lists", _inverted_lists(wide, _unique_shingles(full), threshold, WIDE * sketch_size))
+    size = WIDE * sketch_size
+    wide = full.select("rep", F.size("shingles").alias("n"), F.slice("shingles", 1, size).alias("sketch"))
+    lists = work.save("lists", _inverted_lists(wide, _unique_shingles(full), threshold, size))
     listed = work.save("listed", lists.select("rep").distinct())
 
-    confirmed = _Confirmed(work, wide, full, threshold, WIDE * sketch_size)
+    confirmed = _Confirmed(work, wide, full, threshold, size)
     labels = listed.select("rep", F.col("rep").alias("component"))
     for step in range(HUB_ROUNDS + 1):
-        pairs = _hub_pairs(lists, labels, threshold, step) if step < HUB_ROUNDS else _pairs_between_groups(lists, labels, threshold)
+        pairs = _hub_pairs(lists, labels, threshold, size, step) if step < HUB_ROUNDS else _pairs_between_groups(lists, labels, threshold, size)
         if confirmed.add(f"links_{step}", pairs):
             labels = connected_components(work, f"groups_{step}", listed, confirmed.links)
     labels = work.save("groups", labels)
@@ -138,10 +140,11 @@ def _unique_shingles(full: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(sketches: DataFrame, unique: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Rows (value, rep, n, own, most): each document under its rarest shared values.
+    """Rows (value, rep, n, own, most, rest): each document under its rarest shared values.
 
     ``own`` is the share of its ``n`` shingles that no other document has, ``most`` how many it can have
-    in common with another.
+    in common with another. ``rest`` is how many retained values it can have in common with a document
+    with which it shares none that is rarer than ``value``.
 
     Sketches with ``c`` values in common also have one in common outside the ``c - 1`` most frequent
     shared values of either.
@@ -150,39 +153,55 @@ def _inverted_lists(sketches: DataFrame, unique: DataFrame, threshold: float, k:
     return (
         _shared_values(sketches, threshold, k)
         .join(sketches.select("rep", "n").join(unique, "rep", "left"), "rep")
-        .select("rep", "n", (own / F.col("n")).alias("own"), (F.col("n") - own).alias("most"), F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least") + 1)).alias("s"))
-        .select("s.value", "rep", "n", "own", "most")
+        .select(
+            "rep",
+            "n",
+            (own / F.col("n")).alias("own"),
+            (F.col("n") - own).alias("most"),
+            F.size("shared").alias("size"),
+            F.posexplode(F.slice("shared", F.lit(1), F.size("shared") - F.col("least") + 1)).alias("place", "s"),
+        )
+        .select("s.value", "rep", "n", "own", "most", (F.col("size") - F.col("place")).alias("rest"))
     )
 
 
-def _may_link(threshold: float, a: str, b: str) -> Column:
-    """Whether two sets of ``n`` values, of which ``most`` are shared with anyone, can be similar enough."""
-    return F.least(f"{a}.most", f"{b}.most") >= threshold / (1 + threshold) * (F.col(f"{a}.n") + F.col(f"{b}.n")) - 1e-6
+def _may_link(threshold: float, k: int, a: str, b: str) -> Column:
+    """Whether two documents of one list can be similar enough, if its value is the rarest that both retain.
+
+    Similar sets have ``common`` shingles in common. Of the larger one's retained values the same share is,
+    which is exact for sets that are retained whole; in others, six standard deviations less pass. A pair
+    that this rules out in one list can still pass in the list of a rarer value.
+    """
+    larger = F.greatest(f"{a}.n", f"{b}.n")
+    common = threshold / (1 + threshold) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    share = F.least(common / larger, F.lit(1.0))
+    retained = F.when(larger <= k, common).otherwise(k * share - 6 * F.sqrt(k * share * (1 - share)))
+    return (F.least(f"{a}.most", f"{b}.most") >= common - 1e-6) & (F.least(f"{a}.rest", f"{b}.rest") >= retained - 1e-6)
 
 
-def _hub_pairs(lists: DataFrame, labels: DataFrame, threshold: float, step: int) -> DataFrame:
+def _hub_pairs(lists: DataFrame, labels: DataFrame, threshold: float, k: int, step: int) -> DataFrame:
     """Each list's members beside the list's hub, where both are in different groups.
 
     In later steps the hub is taken from outside the group with the smallest id.
     """
     rows = lists.join(labels, "rep")
-    candidate = F.struct("own", "rep", "component", "n", "most")
+    candidate = F.struct("own", "rep", "component", "n", "most", "rest")
     if step:
         rows = rows.join(rows.groupBy("value").agg(F.min("component").alias("low")), "value")
         candidate = F.when(F.col("component") != F.col("low"), candidate)
     hubs = rows.groupBy("value").agg(F.min(candidate).alias("hub")).select("value", "hub.*").alias("a")
     b = rows.alias("b")
-    return _pairs(hubs.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") != F.col("b.component")) & _may_link(threshold, "a", "b")))
+    return _pairs(hubs.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") != F.col("b.component")) & _may_link(threshold, k, "a", "b")))
 
 
-def _pairs_between_groups(lists: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+def _pairs_between_groups(lists: DataFrame, labels: DataFrame, threshold: float, k: int) -> DataFrame:
     """All pairs of one list whose members are still in different groups and can be similar enough."""
     rows = lists.join(labels, "rep")
     mixed = rows.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
     rows = rows.join(mixed, "value")
     a, b = rows.alias("a"), rows.alias("b")
     between = (F.col("a.rep") < F.col("b.rep")) & (F.col("a.component") != F.col("b.component"))
-    return _pairs(a.join(b, (F.col("a.value") == F.col("b.value")) & between & _may_link(threshold, "a", "b")))
+    return _pairs(a.join(b, (F.col("a.value") == F.col("b.value")) & between & _may_link(threshold, k, "a", "b")))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
