@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewchain.llm.encoding import TokenEncoder
+from brewchain.llm.encoding import token_encoder
 from brewchain.sources.work import WorkTables
 
 SHARD_PIECES = 200_000
-ROWS = 256
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,24 +45,22 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
 
 def _cutter(tokenizer_file: str, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_file)
+        encoder = token_encoder(tokenizer_file)
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                rows = batch.slice(at, ROWS)
-                source, piece, start, size, crc = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode(rows.column(1).to_pylist())):
-                    ids += end
-                    total = len(ids) // 4
-                    first = (total - 1) % length + 1
-                    cuts = [0, *range(first, total + 1, length)]
-                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                        source.append(row), piece.append(k), start.append(a), size.append(b - a)
-                        crc.append(zlib.crc32(ids[4 * a : 4 * b]))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(source, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, size, crc))],
-                    ["id", "piece", "start", "length", "ids_crc32"],
-                )
+            source, piece, start, size, crc = [], [], [], [], []
+            for row, found in enumerate(encoder.encode(batch.column(1))):
+                ids = found.tobytes() + end
+                total = len(ids) // 4
+                first = (total - 1) % length + 1
+                cuts = [0, *range(first, total + 1, length)]
+                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                    source.append(row), piece.append(k), start.append(a), size.append(b - a)
+                    crc.append(zlib.crc32(ids[4 * a : 4 * b]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(source, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, size, crc))],
+                ["id", "piece", "start", "length", "ids_crc32"],
+            )
 
     return run
 
