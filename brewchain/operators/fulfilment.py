@@ -106,25 +106,37 @@ def clamp_requests(
             F.col("_cap").alias("_default"),
         )
     )
-    production = req.filter(F.col("kind") == "production").select(
-        *req.columns,
-        F.lit(0).cast("long").alias("lower_bound"),
-        F.lit(p.production_cap).cast("long").alias("upper_bound"),
-        F.lit(p.production_cap // 2).cast("long").alias("_default"),
-    )
     one_time = req.filter(F.col("kind") == "one_time").select(
         *req.columns,
         F.lit(0).cast("long").alias("lower_bound"),
         F.lit(None).cast("long").alias("upper_bound"),
         F.lit(0).cast("long").alias("_default"),
     )
-    allr = flex.unionByName(sale).unionByName(production).unionByName(one_time)
+    return _within_bounds(flex.unionByName(sale).unionByName(_production_bounds(req, p)).unionByName(one_time), p)
+
+
+def clamp_production(order_requests: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
+    """The production rows of ``clamp_requests``, which need neither contracts nor sales."""
+    req = order_requests.filter(F.col("kind") == "production").distinct()
+    return _within_bounds(_production_bounds(req.withColumn("parsed", parse_integer(F.col("requested"))), p), p)
+
+
+def _production_bounds(req: DataFrame, p: GameParams) -> DataFrame:
+    return req.filter(F.col("kind") == "production").select(
+        *req.columns,
+        F.lit(0).cast("long").alias("lower_bound"),
+        F.lit(p.production_cap).cast("long").alias("upper_bound"),
+        F.lit(p.production_cap // 2).cast("long").alias("_default"),
+    )
+
+
+def _within_bounds(req: DataFrame, p: GameParams) -> DataFrame:
     bounded = F.greatest(
         F.col("lower_bound"),
         F.when(F.col("upper_bound").isNull(), F.col("parsed")).otherwise(F.least(F.col("upper_bound"), F.col("parsed"))),
     )
     qty = F.when(F.col("parsed").isNull(), F.col("_default")).otherwise(bounded)
-    return allr.withColumn("qty", qty.cast("long")).select(
+    return req.withColumn("qty", qty.cast("long")).select(
         "run_id", "round", "seller", "buyer", "kind", "contract_id", "requested", "parsed",
         "lower_bound", "upper_bound", "qty",
         F.col("parsed").isNull().alias("defaulted"),

@@ -130,6 +130,7 @@ def _mix_report(attributed: DataFrame, transactions: DataFrame, flag: str, measu
 def supply_mix_volume(attributed: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per run and round, the percentage of delivered volume from each mix type.
 
+    ``transactions`` only gives the rounds that a run logged, so the raw trade log will do.
     Every round of the run's transactions gets a row (zeros where nothing was delivered); a run
     without deliveries gets none.
     """
@@ -145,6 +146,11 @@ def supply_mix_volume(attributed: DataFrame, transactions: DataFrame) -> DataFra
     )
 
 
-def supply_mix_money(attributed: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per run and round, the absolute money moved by each mix type (amounts, not shares)."""
+def supply_mix_money(attributed: DataFrame, transactions: DataFrame, include_fees: bool = True) -> DataFrame:
+    """Per run and round, the absolute money moved by each mix type (amounts, not shares).
+
+    Backlog fees count as trade on their edge unless ``include_fees`` is false.
+    """
+    if not include_fees:
+        attributed = attributed.filter(F.coalesce(F.col("type_norm") != "backlog_fee", F.lit(True)))
     return _mix_report(attributed, transactions, "in_money", F.abs(F.col("money")))

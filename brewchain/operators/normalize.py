@@ -114,7 +114,8 @@ def transactions_with_extra(trade_log: DataFrame) -> DataFrame:
     """Normalized transactions that keep ``extra`` and the quantity candidates, for operators
     that re-apply the quantity rule to a subset of rows."""
     tx = quantity_candidates(trade_log.dropDuplicates(["run_id", "seq"]))
-    flags = _candidate_flags(tx, [F.bool_or(F.col("beer").isNotNull()).alias("_has_beer")])
+    # copies of a row can't change what a run has, so the flags come from the log as it is
+    flags = _candidate_flags(quantity_candidates(trade_log), [F.bool_or(F.col("beer").isNotNull()).alias("_has_beer")])
     tx = tx.join(flags, "run_id", "left")
     row_fill = F.coalesce(F.col("beer").cast("double"), *[F.col(f"_q_{k}") for k in QUANTITY_KEYS])
     qty = F.when(F.col("_has_beer"), row_fill).otherwise(whole_run_quantity())

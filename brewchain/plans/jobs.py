@@ -104,8 +104,8 @@ def write_analysis_reports(spark: SparkSession, stages: Stages, out_dir: str, fm
         "2_profit_per_round": (finance.money_delta(s.states, s.demand, p), ("run_id", "round")),
         "3_value_cumulative": (finance.value_cumulative(s.states, s.demand, p), ("run_id", "round")),
         "4_value_per_round": (finance.value_delta(s.states, s.demand, p), ("run_id", "round")),
-        "5_supply_structure": (mix.supply_mix_volume(attributed, s.transactions), ("run_id", "round")),
-        "5_supply_structure_money": (mix.supply_mix_money(attributed, s.transactions), ("run_id", "round")),
+        "5_supply_structure": (mix.supply_mix_volume(attributed, s.tables.trade_log), ("run_id", "round")),
+        "5_supply_structure_money": (mix.supply_mix_money(attributed, s.tables.trade_log), ("run_id", "round")),
         "6_contract_timeline": (timeline, ("run_id", "ordinal", "seq")),
     }
     for name, (df, order) in reports.items():

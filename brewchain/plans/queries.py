@@ -72,12 +72,12 @@ def attribute_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def supply_mix_volume(spark: SparkSession, base: str) -> DataFrame:
     s = _s(spark, base)
-    return mix.supply_mix_volume(s.attributed, s.transactions)
+    return mix.supply_mix_volume(s.attributed, s.tables.trade_log)
 
 
 def supply_mix_money(spark: SparkSession, base: str) -> DataFrame:
     s = _s(spark, base)
-    return mix.supply_mix_money(s.attributed, s.transactions)
+    return mix.supply_mix_money(s.attributed, s.tables.trade_log)
 
 
 # -- money and value -------------------------------------------------------------------------

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brewchain.operators import contracts, fulfilment, ledgers, mix, replies, scorecards
 from brewchain.operators import normalize as nz
 from brewchain.params import DEFAULT_PARAMS, GameParams
-from brewchain.session import new_work_dir
 from brewchain.sources.tables import LogTables, read_table
+from brewchain.sources.work import WorkTables
 
 
 class Stages:
@@ -28,7 +28,8 @@ class Stages:
         self.tables = tables
         self.p = p
         self.materialize = materialize
-        self._work = None
+        self._work: WorkTables | None = None
+        self._written = 0
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, **kw) -> "Stages":
@@ -42,10 +43,14 @@ class Stages:
         if not self.materialize:
             return df
         if self._work is None:
-            self._work = new_work_dir(self.spark, "stages")
-        path = f"{self._work}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+            self._work = WorkTables(self.spark, "stages")
+        self._written += 1
+        return self._work.save(f"{self._written}-{name}", df)
+
+    def close(self) -> None:
+        """Remove the tables that this pipeline wrote; its stages and reports can't be read afterwards."""
+        if self._work is not None:
+            self._work.close()
 
     # -- normalized tables ------------------------------------------------------------------
 
@@ -127,6 +132,10 @@ class Stages:
             "clamped", fulfilment.clamp_requests(self.tables.order_requests, self.schedule, self.sales, self.stock, self.p)
         )
 
+    @cached_property
+    def production(self) -> DataFrame:
+        return fulfilment.clamp_production(self.tables.order_requests, self.p)
+
     @cached_property
     def base_orders(self) -> DataFrame:
         return fulfilment.contract_and_spot_orders(self.schedule, self.clamped)
@@ -155,12 +164,12 @@ class Stages:
     @cached_property
     def inventory(self) -> DataFrame:
         return self._stage(
-            "inventory", ledgers.inventory_ledger(self.transactions, self.clamped, self.tables.demand_log, self.p)
+            "inventory", ledgers.inventory_ledger(self.transactions, self.production, self.tables.demand_log, self.p)
         )
 
     @cached_property
     def cash(self) -> DataFrame:
-        return ledgers.cash_ledger(self.transactions, self.fines, self.inventory, self.clamped, self.states, self.p)
+        return ledgers.cash_ledger(self.transactions, self.fines, self.inventory, self.production, self.states, self.p)
 
     # -- scorecards -------------------------------------------------------------------------
 
