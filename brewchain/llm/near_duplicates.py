@@ -82,6 +82,11 @@ def near_duplicates(
     )
 
 
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    """The hashes as signed numbers in the same order, so that Spark sorts them as numpy does."""
+    return (hashes ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def _sketcher(words: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +95,7 @@ def _sketcher(words: int, size: int):
                 for grams in shingle_sets(data, offsets, words):
                     counts.append(len(grams))
                     names.append(f"{len(grams):x}-{int(grams.sum()):x}-{int(mix(grams + np.uint64(1)).sum()):x}" if len(grams) else None)
-                    sketches.append(grams[:size].view(np.int64))
+                    sketches.append(_signed(grams[:size]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(counts, pa.int64()), pa.array(names, pa.string()), pa.array(sketches, pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_id", "sketch"],
@@ -103,7 +108,7 @@ def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, data, offsets in text_slices(batch.column(1)):
-                sets = [grams.view(np.int64) for grams in shingle_sets(data, offsets, words)]
+                sets = [_signed(grams) for grams in shingle_sets(data, offsets, words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), pa.array(sets, pa.list_(pa.int64()))], ["rep", "shingles"])
 
     return run

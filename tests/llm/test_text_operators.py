@@ -70,6 +70,17 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_link_texts_with_their_tail_cut_off(spark):
+    draw = random.Random(6)
+    made = []
+    for n in range(300, 501, 5):  # shingles; the copy keeps just over 85% of them
+        text = words(draw, n + 2, "abcdefghijklmnop").split()
+        kept = next(m for m in range(n) if len({*zip(text[:m], text[1:m], text[2:m])}) >= 0.85 * len({*zip(text, text[1:], text[2:])}))
+        made += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(text[:kept]))]
+    found = near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), words=3, threshold=0.85).collect()
+    assert {r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2} == set()
+
+
 def test_token_counts_equal_the_library(docs, rows, nothing):
     import sentencepiece
 
