@@ -1,7 +1,8 @@
 """Text quality by a character n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 The model learns from all trusted documents. Its counts are aggregated and joined as Spark tables,
-sharded by n-gram, and end in a fixed number of hashed slots that every scoring task holds. Documents
+sharded by n-gram, and so is the model: no task holds it as a whole. Texts are scored in chunks; each
+chunk's distinct n-grams are joined to the model, and the chunk gets back what they found. Documents
 whose perplexity is above what trusted documents of their language reach are rejected, and so are those
 that repeat words more than trusted ones do, which a language model finds easy.
 """
@@ -9,19 +10,19 @@ that repeat words more than trusted ones do, which a language model finds easy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewchain.llm.text_arrays import characters, mix, text_slices, word_hashes
+from brewchain.llm.text_arrays import characters, text_slices, word_hashes
 from brewchain.sources.work import WorkTables
 
 ORDER = 5
 BITS = 12  # of a character in an n-gram's key
-SLOT_BITS = 22
-SCALE = 2000.0  # steps of a stored log2 probability
+CHUNK_BYTES = 16_000_000  # of text that is scored together
 SLACK = {"bits": 0.2, "repeated": 0.2}
 SCATTER = 4.0  # bits, over the square root of a text's characters
 
@@ -44,17 +45,7 @@ def score_quality(
     known = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
     held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(5)) == 0
     model = fit_kneser_ney(source.join(known.where(~held_out), "id", "left_semi").select("text"), work)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 ** SLOT_BITS entries, whatever the corpus
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop, data, offsets in text_slices(batch.column(3)):
-                bits, repeated = bits_per_character(shared.value, data, offsets), repeated_words(data, offsets)
-                key = [batch.column(k).slice(start, stop - start) for k in (0, 1, 2)]
-                yield pa.RecordBatch.from_arrays([*key, pa.array(bits, pa.float64(), from_pandas=True), pa.array(repeated, pa.float64())], ["id", "lang", "n_chars", "bits", "repeated"])
-
-    kind = source.schema["id"].dataType.simpleString()
-    scores = work.save("scores", source.select("id", "lang", F.char_length("text").alias("n_chars"), "text").mapInArrow(run, f"id {kind}, lang string, n_chars int, bits double, repeated double"))
+    scores = work.save("scores", text_bits(source, model))
     test = scores.join(known.where(held_out), "id", "left_semi").where("bits is not null")
     at = lambda c: F.percentile_approx(c, quantile, 10_000)
     limits = test.groupBy("lang").agg(*(at(c).alias(f"most_{c}") for c in SLACK)).where("lang is not null")
@@ -64,6 +55,54 @@ def score_quality(
     return scores.join(limits, "lang", "left").select(F.col("id").alias(id_col), F.pow(2.0, "bits").alias("perplexity"), "repeated", accepted.alias("accepted"))
 
 
+def text_bits(source: DataFrame, model: DataFrame) -> DataFrame:
+    """Rows (id, lang, n_chars, bits, repeated) for the rows (id, text, lang) of ``source``.
+
+    ``bits`` is the mean of minus log2 of the text's character probabilities, null for blank texts.
+    """
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
+    # both uses take the same columns, so that Spark moves the texts once
+    chunks = source.select(chunk.alias("chunk"), "id", "lang", F.char_length("text").alias("n_chars"), "text").groupBy("chunk")
+    found = chunks.applyInArrow(_asked, "chunk int, gram long").join(model, "gram").select("chunk", "gram", "p", "left")
+    kind = source.schema["id"].dataType.simpleString()
+    return chunks.cogroup(found.groupBy("chunk")).applyInArrow(_score, f"id {kind}, lang string, n_chars int, bits double, repeated double")
+
+
+def _asked(texts: pa.Table) -> pa.Table:
+    """The n-grams of all orders, and their contexts, that a chunk's texts can need."""
+    grams = np.empty(0, np.uint64)
+    for batch in texts.to_batches():
+        for _, _, data, offsets in text_slices(batch["text"]):
+            grams = np.union1d(grams, _keys(data, offsets)[0])
+    named = [_named(grams, ORDER)]
+    grams = np.concatenate((grams, grams >> np.uint64(BITS)))
+    for order in range(ORDER - 1, -1, -1):
+        grams = np.unique(grams & np.uint64((1 << BITS * order) - 1))
+        named.append(_named(grams, order))
+    grams = np.concatenate(named).view(np.int64)
+    return pa.table({"chunk": pa.array(np.full(len(grams), texts["chunk"][0].as_py(), np.int32)), "gram": pa.array(grams)})
+
+
+def _score(texts: pa.Table, found: pa.Table) -> pa.Table:
+    order = np.argsort(found["gram"].to_numpy())
+    # the last entry stands for all n-grams beyond the others
+    model = [np.append(found[c].to_numpy()[order], end) for c, end in (("gram", np.iinfo(np.int64).max), ("p", np.nan), ("left", np.nan))]
+    model[0] = model[0].astype(np.int64).view(np.uint64)
+    bits, repeated = [np.empty(0)], [np.empty(0)]
+    for batch in texts.to_batches():
+        for _, _, data, offsets in text_slices(batch["text"]):
+            bits.append(bits_per_character(model, data, offsets))
+            repeated.append(repeated_words(data, offsets))
+    scored = texts.select(["id", "lang", "n_chars"])
+    return scored.append_column("bits", pa.array(np.concatenate(bits), from_pandas=True)).append_column("repeated", pa.array(np.concatenate(repeated)))
+
+
+def _named(grams: np.ndarray, order: int) -> np.ndarray:
+    """The n-grams of one order as the model's table names them."""
+    return grams | np.uint64(order << BITS * ORDER)
+
+
 def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A key for each character with the ``ORDER - 1`` before it, and the rows' offsets in characters."""
     points, rows = characters(data, offsets)
@@ -84,12 +123,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
 
 
-def fit_kneser_ney(texts: DataFrame, work: WorkTables) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of log2 probabilities and of log2 back-off weights for the n-grams of ``texts``."""
+def fit_kneser_ney(texts: DataFrame, work: WorkTables) -> DataFrame:
+    """Rows (gram, p, left) for all n-grams of ``texts``, named by ``_named``.
+
+    ``p`` is minus log2 of the n-gram's probability, ``left`` minus log2 of the weight that it leaves to
+    lower orders as a context. Either is null for n-grams that only occur as the other.
+    """
     grams = [work.save("counts", texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))]
     for order in range(ORDER - 1, 0, -1):  # lower orders count the characters that an n-gram follows
         grams.append(work.save(f"grams_{order}", grams[-1].groupBy(F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
-    below, slots = None, []
+    below, entries = None, []
     for order, table in enumerate(reversed(grams), 1):
         seen = table.agg(*(F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)) for k in (1, 2, 3, 4))).first()
         cut = discounts(*seen)
@@ -103,8 +146,17 @@ def fit_kneser_ney(texts: DataFrame, work: WorkTables) -> tuple[np.ndarray, np.n
             table = table.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1)).join(below.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
             lower = F.col("lower")
         below = work.save(f"probabilities_{order}", table.select("gram", "n", ((F.col("n") - F.col("d")) / F.col("total") + F.col("left") * lower).alias("p")))
-        slots.append((below.select("gram", "n", "p"), contexts.select(F.col("context").alias("gram"), F.col("total").alias("n"), F.col("left").alias("p")), order))
-    return tuple(_slots([s[k] for s in slots], [s[2] for s in slots]) for k in (0, 1))
+        entries.append(below.select(_name("gram", order), _bits("p"), F.lit(None).cast("float").alias("left")))
+        entries.append(contexts.select(_name("context", order - 1), F.lit(None).cast("float").alias("p"), _bits("left")))
+    return work.save("model", reduce(DataFrame.union, entries).groupBy("gram").agg(F.max("p").alias("p"), F.max("left").alias("left")))
+
+
+def _name(column: str, order: int) -> Column:
+    return F.col(column).bitwiseOR(F.lit(order << BITS * ORDER)).alias("gram")
+
+
+def _bits(column: str) -> Column:
+    return (-F.log2(column)).cast("float").alias(column)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -115,49 +167,50 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k - 0.05) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
 
 
-def _place(keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each key and the tag that tells it from others there."""
-    h = mix(keys + (np.uint64(order) << np.uint64(60)))
-    return h >> np.uint64(64 - SLOT_BITS), (h & np.uint64(0xFFFF)).astype(np.uint16)
+def _gram_bits(model: list[np.ndarray], grams: np.ndarray) -> np.ndarray:
+    """Minus log2 of the probability of each n-gram's last character after the others."""
+    names, probabilities, weights = model
 
+    def find(values: np.ndarray, keys: np.ndarray, order: int) -> np.ndarray:
+        keys = _named(keys, order)
+        at = np.searchsorted(names, keys)
+        return np.where(names[at] == keys, values[at], np.nan)
 
-def _slots(tables: list[DataFrame], orders: list[int]) -> np.ndarray:
-    """Rows of a tag and a stored log2 value. Where n-grams meet in a slot, the most frequent one stays."""
-    def place(order: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slot, tag = _place(np.asarray(batch.column(0)).view(np.uint64), order)
-                value = np.clip(-np.log2(np.asarray(batch.column(2))) * SCALE, 0, 65534).astype(np.int32) + 1
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), batch.column(1), pa.array(tag.astype(np.int32)), pa.array(value)], ["slot", "n", "tag", "value"])
+    bits, left = np.zeros(len(grams)), np.arange(len(grams))
+    for order in range(ORDER, 0, -1):
+        found = find(probabilities, grams, order)
+        hit = ~np.isnan(found)
+        bits[left[hit]] += found[hit]
+        left, grams = left[~hit], grams[~hit]
+        bits[left] += np.nan_to_num(find(weights, grams >> np.uint64(BITS), order - 1))
+        grams = grams & np.uint64((1 << BITS * (order - 1)) - 1)
+    bits[left] += BITS
+    return bits
 
-        return run
 
-    placed = None
-    for table, order in zip(tables, orders, strict=True):
-        rows = table.mapInArrow(place(order), "slot int, n long, tag int, value int")
-        placed = rows if placed is None else placed.union(rows)
-    best = placed.groupBy("slot").agg(F.max(F.struct("n", "tag", "value")).alias("best")).select("slot", "best.tag", "best.value").toPandas()
-    slots = np.zeros((1 << SLOT_BITS, 2), np.uint16)
-    slots[best["slot"].to_numpy()] = best[["tag", "value"]].to_numpy().astype(np.uint16)
-    return slots
+def _places(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in the sorted ``distinct``, which holds them all.
 
+    Most are found by a hash; those that share theirs with another are searched for.
+    """
+    width = (8 * len(distinct)).bit_length()
+    spread = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - width)
+    table = np.zeros(1 << width, np.int32)
+    table[spread(distinct)] = np.arange(len(distinct))
+    at = table[spread(keys)]
+    other = np.flatnonzero(distinct[at] != keys) if len(keys) else at
+    at[other] = np.searchsorted(distinct, keys[other])
+    return at
 
-def bits_per_character(model: tuple[np.ndarray, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The mean of minus log2 of each row's character probabilities; NaN for blank rows."""
+
+def bits_per_character(model: list[np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The mean of minus log2 of each row's character probabilities; NaN for blank rows.
+
+    ``model`` holds sorted names of n-grams, and ``p`` and ``left`` of each.
+    """
     keys, rows = _keys(data, offsets)
-    probabilities, weights = model
-    bits, left = np.zeros(len(keys), np.float32), np.arange(len(keys))
-    for order in range(ORDER, 0, -1):
-        slot, tag = _place(keys, order)
-        found = probabilities[slot]
-        hit = (found[:, 0] == tag) & (found[:, 1] > 0)
-        bits[left[hit]] += (found[hit, 1] - 1) / SCALE
-        left, keys = left[~hit], keys[~hit]
-        slot, tag = _place(keys >> np.uint64(BITS), order)
-        weight = weights[slot]
-        bits[left] += np.where((weight[:, 0] == tag) & (weight[:, 1] > 0), (weight[:, 1].astype(np.float32) - 1) / SCALE, 0)
-        keys &= np.uint64((1 << BITS * (order - 1)) - 1)
-    bits[left] += BITS
+    distinct = np.unique(keys)
+    bits = _gram_bits(model, distinct)[_places(distinct, keys)]
     words = np.diff(word_hashes(data, offsets)[1]) > 0
     out = np.full(len(rows) - 1, np.nan)
     full = np.flatnonzero(np.diff(rows) > 0)

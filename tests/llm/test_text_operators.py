@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brewchain.llm import fingerprints, warc
+from brewchain.llm import fingerprints, text_quality, warc
 from brewchain.llm.language_id import fit_languages, identify_languages
 from brewchain.llm.main_text import extract_main_text
 from brewchain.llm.near_duplicates import near_duplicates
@@ -19,6 +19,7 @@ from brewchain.llm.text_quality import score_quality
 from brewchain.llm.token_counts import token_counts
 from brewchain.llm.vector_search import top_inner_products
 from brewchain.session import new_work_dir
+from brewchain.sources.work import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, count long, value string, id string"
 ODD = [None, "", " \t\n", "a", "A", "one two", "one  two ", " x", "ﬁ é　ü", "<|endoftext|> x <s>", "!!! 123"]
@@ -162,6 +163,39 @@ def test_quality_rejects_noise_and_repetition(spark, docs, nothing):
     assert score_quality(nothing, nothing).count() == 0
 
 
+def test_text_bits_equal_a_plain_model(spark, monkeypatch):
+    draw = random.Random(8)
+    made = [(k, words(draw, 60, "abcdefghijklmnopqrstuvwxyz"), "x") for k in range(400)]
+    counts = [{} for _ in range(6)]  # of n-grams by length; lower ones count the characters they follow
+    for _, text, _ in made[:300]:
+        for k in range(len(text)):
+            gram = ("\0" * 4 + text)[k : k + 5]
+            counts[5][gram] = counts[5].get(gram, 0) + 1
+    for n in range(4, 0, -1):
+        for gram in counts[n + 1]:
+            counts[n][gram[1:]] = counts[n].get(gram[1:], 0) + 1
+    cuts = [text_quality.discounts(*(list(c.values()).count(k) for k in (1, 2, 3, 4))) for c in counts]
+    after = {}
+    for n in range(1, 6):
+        for gram, count in counts[n].items():
+            total, cut = after.get((n, gram[:-1]), (0, 0))
+            after[n, gram[:-1]] = total + count, cut + cuts[n][min(count, 3) - 1]
+
+    def probability(gram):
+        if not gram:
+            return 2.0**-12
+        count, (total, cut) = counts[len(gram)].get(gram, 0), after.get((len(gram), gram[:-1]), (0, 0))
+        own = (count - cuts[len(gram)][min(count, 3) - 1]) / total if count else 0
+        return own + (cut / total if total else 1) * probability(gram[1:])
+
+    monkeypatch.setattr(text_quality, "CHUNK_BYTES", 30_000)
+    table = spark.createDataFrame(made, "id long, text string, lang string")
+    model = text_quality.fit_kneser_ney(table.where("id < 300").select("text"), WorkTables(spark, "model-test"))
+    found = {r.id: r.bits for r in text_quality.text_bits(table, model).collect()}
+    expected = {k: -np.mean([np.log2(probability(("\0" * 4 + t)[i : i + 5])) for i in range(len(t))]) for k, t, _ in made}
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_mixing_loses_nothing_and_keeps_its_limit(spark, nothing):
     made = [(k, "w " * 10, None if k % 50 == 0 else "big" if k % 10 else "small") for k in range(4000)] + [(5000, None, "empty"), (5000, None, "empty")]
     table = spark.createDataFrame(made, "doc_id long, text string, source string")
