@@ -21,7 +21,7 @@ from brewchain.sources.work import WorkTables
 SHARD_ROWS = 8192
 QUERY_ROWS = 2048
 PROBE = 8  # non-essential terms added between two looks at who can still get there
-_PACKED = "ids binary, vectors binary, width int"
+_PACKED = "ids binary, places binary, vectors binary, width int"
 
 
 def quantized(component: Column, scale: float) -> Column:
@@ -39,11 +39,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     Queries are the rows where ``is_query`` holds; all rows but those with the query's own id are candidates.
     Scores are inner products of ``quantized`` vectors; ties go to the smaller id. A query with fewer
     candidates returns all of them. Shorter vectors count as padded with zeros. Rows that can't be
-    searched take no part; repeated ids are candidates once each row.
+    searched take no part; repeated ids are candidates once each row, and as queries have ``k`` results for each.
     """
     work = WorkTables(vectors.sparkSession, "vector-search")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), quantized(F.col(vector_col), scale).alias("v"), is_query.alias("q")).where("v is not null and id is not null")
-    rows = work.save("vectors", rows)
+    rows = work.save("vectors", rows.withColumn("place", F.monotonically_increasing_id()))  # tells rows with one id apart
     shards = -(-rows.count() // SHARD_ROWS) or 1
     queries = rows.where("q")
     blocks = -(-queries.count() // QUERY_ROWS) or 1
@@ -51,20 +51,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     packed = rows.withColumn("shard", deal(shards)).groupBy("shard").applyInPandas(_pack("shard"), f"shard int, {_PACKED}")
     asked = queries.withColumn("block", deal(blocks)).groupBy("block").applyInPandas(_pack("block"), f"block int, {_PACKED}")
     # every block of queries visits every shard
-    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), *(F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "width")))
-    found = packed.join(asked, "shard").mapInPandas(_searcher(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), *(F.col(c).alias(f"q_{c}") for c in ("ids", "places", "vectors", "width")))
+    found = packed.join(asked, "shard").mapInPandas(_searcher(k), "query_id long, place long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("vec_id").alias(id_col), "score")
 
 
 def _pack(key: str):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
+        rows = rows.sort_values(["id", "place"])
         width = int(rows["v"].str.len().max())
         matrix = np.zeros((len(rows), width), np.int64)
         for k, v in enumerate(rows["v"]):
             matrix[k, : len(v)] = v
-        return pd.DataFrame({key: [rows[key].iloc[0]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [matrix.tobytes()], "width": [width]})
+        return pd.DataFrame({key: [rows[key].iloc[0]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "places": [rows["place"].to_numpy(np.int64).tobytes()], "vectors": [matrix.tobytes()], "width": [width]})
 
     return run
 
@@ -80,7 +80,7 @@ def _searcher(k: int):
                 found = [max_score(terms, ids, q, own, k) for own, q in zip(query_ids, queries, strict=True)]
                 sizes = [len(rows) for rows, _ in found]
                 yield pd.DataFrame(
-                    {"query_id": np.repeat(query_ids, sizes), "vec_id": ids[np.concatenate([r for r, _ in found])], "score": np.concatenate([s for _, s in found]).astype(np.int64)}
+                    {"query_id": np.repeat(query_ids, sizes), "place": np.repeat(np.frombuffer(p.q_places, np.int64), sizes), "vec_id": ids[np.concatenate([r for r, _ in found])], "score": np.concatenate([s for _, s in found]).astype(np.int64)}
                 )
 
     return run

@@ -140,6 +140,12 @@ def test_vector_search_equals_brute_force(spark):
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_answers_each_row_of_a_repeated_query(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0])] + [(k, [float(k), float(-k)]) for k in range(1, 10)]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=3).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (1, 9), (1, 9), (2, 2), (2, 8), (2, 8), (3, 3), (3, 7), (3, 7)]
+
+
 def test_languages_of_held_out_texts(spark, docs, nothing):
     draw = random.Random(2)
     made = [(k, words(draw, 40, "abcdefg" if k % 2 else "ghijklm"), "ab" if k % 2 else "gh") for k in range(200)]
