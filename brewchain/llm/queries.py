@@ -15,12 +15,21 @@ from brewchain.llm.packing import pack_documents
 from brewchain.llm.source_mixing import mix_sources
 from brewchain.llm.text_quality import score_quality
 from brewchain.llm.token_counts import token_counts
+from brewchain.llm.url_filter import filter_urls
 from brewchain.llm.vector_search import top_inner_products
 from brewchain.llm.warc import archive_pages
 from brewchain.session import new_work_dir
 from brewchain.sources.work import WorkTables
 
 END_ID = 2
+# (host, path, verdict): the pages that are taken or left whatever their URL looks like
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +129,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as a record of new WARC archives, as read back from them."""
     return archive_pages(_table(spark, folder, "pages"), new_work_dir(spark, "archives"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is taken, by its URL."""
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "risk")
