@@ -25,7 +25,7 @@ from brewchain.sources.work import WorkTables
 SHARD_ROWS = 4096
 ANCHOR_ROWS = 1024  # anchors that visit a shard together
 FANOUT = 16  # of a tree's nodes
-LEAF_ROWS = 128
+LEAF_ROWS = 512
 
 
 def hard_negatives(
@@ -103,48 +103,61 @@ class CoverTree:
                 self.radii += [float(distances[child == k].max()) for k in range(len(centres))]
                 self.children += [range(0)] * len(centres)
             at += 1
-        self.ids, self.labels = ids[order], labels[order]
+        self.names, codes = np.unique(labels, return_inverse=True)
+        self.ids, self.labels = ids[order], codes[order]
         self.most = int(np.abs(vectors).max(initial=0))
         self.middles = vectors[self.centres].astype(np.float64)  # the extra component of a query is 0
-        self.radii = np.array(self.radii)
         self.vectors = vectors[order].astype(np.int16 if self.most < 1 << 15 else np.int64)
 
-    def best(self, query: np.ndarray, allowed: np.ndarray, low: list[float], high: list[float], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores, the ids and scores of its ``k`` best ``allowed`` rows."""
-        none = np.empty(0, np.int64)
-        found, least = [(none, none)] * len(low), list(low)
-        exact = np.float64 if self.most * int(np.abs(query).max(initial=0)) * len(query) < 1 << 52 else np.int64
-        vectors, asked = self._as(exact), query.astype(exact)
-        reach = float(np.sqrt((query.astype(np.float64) ** 2).sum()))
-        middle = self.middles @ query.astype(np.float64)
-        spread = reach * self.radii * (1 + 1e-9) + 1
+    def best(self, queries: np.ndarray, own: np.ndarray, labels: np.ndarray, same_label: bool, low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
+        """Rows (query, window, id, score): the ``k`` best rows for each query's windows of scores.
+
+        Row q of ``low`` and ``high`` has the ends of query q's windows. The queries descend together: the
+        node that promises any of them most comes first, and each leaves out the nodes it doesn't need.
+        """
+        exact = np.float64 if self.most * int(np.abs(queries).max(initial=0)) * queries.shape[1] < 1 << 52 else np.int64
+        asked, vectors = queries.T.astype(exact), self.vectors.astype(exact)
+        middle = self.middles @ queries.T.astype(np.float64)
+        spread = np.outer(self.radii, np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))) * (1 + 1e-9) + 1
+        known = {name: code for code, name in enumerate(self.names)}
+        labels = np.array([known.get(label, -1) for label in labels])
+        found, least = np.empty((0, 4), np.int64), low.copy()
         nodes = [(-np.inf, 0)]
         while nodes:
-            most, node = heapq.heappop(nodes)
-            least_here = middle[node] - spread[node]
-            if not any(-most >= a and least_here <= b for a, b in zip(least, high, strict=True)):
+            node = heapq.heappop(nodes)[1]
+            reached = (middle[node] + spread[node])[:, None] >= least
+            wanted = np.flatnonzero((reached & ((middle[node] - spread[node])[:, None] <= high)).any(axis=1))
+            if not len(wanted):
                 continue
+            for child in self.children[node]:
+                heapq.heappush(nodes, (-float((middle[child] + spread[child])[wanted].max()), child))
             if self.children[node]:
-                for child in self.children[node]:
-                    heapq.heappush(nodes, (-(middle[child] + spread[child]), child))
                 continue
             start, stop = self.spans[node]
-            scores = vectors[start:stop] @ asked
-            for w, (a, b) in enumerate(zip(least, high, strict=True)):
-                fits = start + np.flatnonzero(allowed[start:stop] & (scores >= a) & (scores <= b))
-                if len(fits):
-                    ids = np.concatenate((found[w][0], self.ids[fits]))
-                    values = np.concatenate((found[w][1], scores[fits - start].astype(np.int64)))
-                    first = np.lexsort((ids, -values))[:k]
-                    found[w] = ids[first], values[first]
-                    if len(first) == k:
-                        least[w] = values[first[-1]]
+            scores = vectors[start:stop] @ asked[:, wanted]
+            fits = (scores >= least[wanted].min(axis=1)) & (scores <= high[wanted].max(axis=1))
+            row, query = np.nonzero(fits)
+            scores, query, row = scores[row, query], wanted[query], start + row
+            allowed = ((self.labels[row] == labels[query]) == same_label) & (self.ids[row] != own[query])
+            new = []
+            for window in range(low.shape[1]):
+                inside = np.flatnonzero(allowed & (scores >= least[query, window]) & (scores <= high[query, window]))
+                new.append(np.column_stack((query[inside], np.full(len(inside), window), self.ids[row[inside]], scores[inside].astype(np.int64))))
+            new = np.concatenate(new)
+            if len(new):
+                found = _first(np.concatenate((found, new)), k, least)
         return found
 
-    def _as(self, kind) -> np.ndarray:
-        if self.vectors.dtype != kind:
-            self.vectors = self.vectors.astype(kind)
-        return self.vectors
+
+def _first(rows: np.ndarray, k: int, least: np.ndarray) -> np.ndarray:
+    """The ``k`` best rows of each query and window; full windows raise what they still take in ``least``."""
+    rows = rows[np.lexsort((rows[:, 2], -rows[:, 3], rows[:, 1], rows[:, 0]))]
+    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))
+    starts = np.flatnonzero(new)
+    rank = np.arange(len(rows)) - starts[np.cumsum(new) - 1]
+    last = rows[rank == k - 1]
+    least[last[:, 0], last[:, 1]] = last[:, 3]
+    return rows[rank < k]
 
 
 def _farthest_first(points: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
@@ -159,6 +172,14 @@ def _farthest_first(points: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarr
     return child, centres, distances
 
 
+def _ends(windows: list, unbounded: float) -> np.ndarray:
+    """The windows' ends as a matrix; a null is no limit, and windows that a query lacks take nothing."""
+    ends = np.full((len(windows), max(map(len, windows))), np.inf if unbounded < 0 else -np.inf)
+    for k, values in enumerate(windows):
+        ends[k, : len(values)] = [unbounded if x is None or x != x else x for x in values]
+    return ends
+
+
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     for k, v in enumerate(vectors):
@@ -189,12 +210,10 @@ def _searcher(k: int, same_label: bool):
                 queries = np.pad(queries.astype(np.int64), ((0, 0), (0, width - queries.shape[1])))
                 pad = ((0, 0), (0, width - tree.vectors.shape[1]))
                 tree.vectors, tree.middles = np.pad(tree.vectors, pad), np.pad(tree.middles, pad)
-                of_label = {label: tree.labels == label for label in set(anchors["label"])}
-                out = []
-                for query, place, own, label, low, high in zip(queries, *(anchors[c] for c in ("place", "id", "label", "low", "high")), strict=True):
-                    allowed = (of_label[label] == same_label) & (tree.ids != own)
-                    found = tree.best(query, allowed, [-np.inf if x is None or x != x else x for x in low], [np.inf if x is None or x != x else x for x in high], k)
-                    out += [(place, w, i, s) for w, (ids, scores) in enumerate(found) for i, s in zip(ids.tolist(), scores.tolist(), strict=True)]
-                yield pd.DataFrame(out, columns=["place", "window", "id", "score"])
+                low, high = _ends(anchors["low"], -np.inf), _ends(anchors["high"], np.inf)
+                found = tree.best(queries, np.array(anchors["id"]), anchors["label"], same_label, low, high, k)
+                out = pd.DataFrame(found, columns=["place", "window", "id", "score"])
+                out["place"] = np.array(anchors["place"])[found[:, 0]]
+                yield out
 
     return run

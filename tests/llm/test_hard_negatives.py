@@ -49,17 +49,17 @@ def test_a_tree_skips_nodes_outside_the_window():
     draw = np.random.default_rng(1)
     vectors = np.concatenate([draw.normal(size=(1000, 4)) * 3 + 200 * middle for middle in np.eye(4)]).astype(np.int64)
     tree = hn.CoverTree(np.arange(4000), np.array(["a"] * 4000, object), vectors)
-    sizes, allowed = [], np.ones(4000, bool)
+    read = []
 
-    class Counted(np.ndarray):
-        def __getitem__(self, item):
-            sizes.append(item.stop - item.start)
-            return np.asarray(self)[item]
+    class Spans(list):
+        def __getitem__(self, node):
+            read.append(np.diff(list(self)[node])[0])
+            return list(self)[node]
 
-    found = tree.best(vectors[0], allowed.view(Counted), [-np.inf], [np.inf], 3)
-    scores = vectors @ vectors[0]
-    assert found[0][1].tolist() == np.sort(scores)[::-1][:3].tolist()
-    assert sum(sizes) < 2000
+    tree.spans = Spans(tree.spans)
+    found = tree.best(vectors[:1], np.array([-1]), ["a"], True, np.array([[-np.inf]]), np.array([[np.inf]]), 3)
+    assert found[:, 3].tolist() == np.sort(vectors @ vectors[0])[::-1][:3].tolist()
+    assert sum(read) < 2000
 
 
 def test_no_vectors(spark):
