@@ -153,6 +153,7 @@ ORDER_COLUMNS = [
 def contract_and_spot_orders(schedule: DataFrame, clamped: DataFrame) -> DataFrame:
     """Fixed, flexible and accepted one-time orders per edge and round (no backlog yet).
 
+    A contract without an amount keeps its orders, with a null quantity; negative ones are left out.
     Also carries ``price_per_unit`` of contract orders for pricing.
     """
     flex_calls = (
@@ -172,7 +173,7 @@ def contract_and_spot_orders(schedule: DataFrame, clamped: DataFrame) -> DataFra
             .alias("qty"),
             "terminated", "price_per_unit",
         )
-        .filter(F.col("qty") >= 0)
+        .filter(F.coalesce(F.col("qty") >= 0, F.lit(True)))
     )
     spot = (
         clamped.filter(F.col("kind") == "one_time")
@@ -302,7 +303,8 @@ def price_orders(book: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
 def allocate_stock(ranked: DataFrame, stock: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFrame:
     """Fill each supplier's orders from its stock in priority order.
 
-    ``delivered = min(qty, max(0, on_hand - earlier))``; terminated orders use no stock.
+    ``delivered = min(qty, max(0, on_hand - earlier))``; terminated orders use no stock, nor do
+    orders without a quantity, whose delivery is unknown.
     """
     seller_stock = stock.select("run_id", F.col("company").alias("seller"), "round", "on_hand")
     d = ranked.join(seller_stock, ["run_id", "seller", "round"], "left").withColumn(
@@ -312,9 +314,8 @@ def allocate_stock(ranked: DataFrame, stock: DataFrame, p: GameParams = DEFAULT_
         Window.unboundedPreceding, -1
     )
     earlier = F.coalesce(F.sum(F.when(~F.col("terminated"), F.col("qty"))).over(w), F.lit(0.0))
-    delivered = F.when(
-        F.col("terminated"), F.lit(0.0)
-    ).otherwise(F.least(F.col("qty"), F.greatest(F.lit(0.0), F.col("on_hand") - earlier)))
+    served = F.least(F.col("qty"), F.greatest(F.lit(0.0), F.col("on_hand") - earlier))
+    delivered = F.when(F.col("terminated"), F.lit(0.0)).when(F.col("qty").isNotNull(), served)
     d = d.withColumn("delivered", delivered)
     return d.select(
         "run_id", "round", "seller", "buyer", "order_type", "seq", "priority", "qty", "on_hand", "delivered",

@@ -209,7 +209,7 @@ flexcalls AS (
     s.terminated, s.price_per_unit
   FROM sched s LEFT JOIN flexcalls f USING (run_id, "round", contract_id)
 ), base AS (
-  SELECT * FROM corders WHERE qty >= 0
+  SELECT * FROM corders WHERE qty >= 0 OR qty IS NULL
   UNION ALL
   SELECT run_id, "round", seller, buyer, 'one_time', 0, NULL, NULL, CAST(sum(qty) AS DOUBLE), false, NULL
   FROM clamped WHERE kind = 'one_time' GROUP BY run_id, "round", seller, buyer HAVING sum(qty) > 0
@@ -255,7 +255,7 @@ flexcalls AS (
   FROM book
 ), allocated AS (
   SELECT r.run_id, r."round", r.seller, r.buyer, r.order_type, r.seq, r.priority, r.qty, coalesce(s.on_hand, CAST(0.0 AS DOUBLE)) AS on_hand,
-    CASE WHEN r.terminated THEN CAST(0.0 AS DOUBLE) ELSE least(r.qty, greatest(CAST(0.0 AS DOUBLE), coalesce(s.on_hand, CAST(0.0 AS DOUBLE)) - coalesce(sum(CASE WHEN NOT r.terminated THEN r.qty END)
+    CASE WHEN r.terminated THEN CAST(0.0 AS DOUBLE) WHEN r.qty IS NOT NULL THEN least(r.qty, greatest(CAST(0.0 AS DOUBLE), coalesce(s.on_hand, CAST(0.0 AS DOUBLE)) - coalesce(sum(CASE WHEN NOT r.terminated THEN r.qty END)
       OVER (PARTITION BY r.run_id, r."round", r.seller, r.buyer ORDER BY r.priority ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), CAST(0.0 AS DOUBLE)))) END AS delivered,
     r.terminated, r.unit_price
   FROM ranked r LEFT JOIN stk s ON s.run_id = r.run_id AND s.company = r.seller AND s."round" = r."round"
