@@ -189,7 +189,7 @@ def token_usage(model_calls: DataFrame) -> DataFrame:
     )
 
 
-def _role_pairs(settings: DataFrame, scores: DataFrame) -> DataFrame:
+def role_pairs(settings: DataFrame, scores: DataFrame) -> DataFrame:
     """Model settings of each run and role beside the final score of the company playing it."""
     roles = settings.select("run_id", F.lower("role").alias("role"), "api_type", "model")
     return roles.join(scores.withColumn("role", F.lower("company")), ["run_id", "role"], "inner")
@@ -197,7 +197,7 @@ def _role_pairs(settings: DataFrame, scores: DataFrame) -> DataFrame:
 
 def model_scoreboard(settings: DataFrame, scores: DataFrame, bankruptcies: DataFrame) -> DataFrame:
     """Per role and model: runs played, average final money and value, bankruptcies caused."""
-    pairs = _role_pairs(settings, scores)
+    pairs = role_pairs(settings, scores)
     bk = bankruptcies.select("run_id", F.col("company").alias("_bk_company"))
     pairs = pairs.join(bk, "run_id", "left")
     return pairs.groupBy("role", "api_type", "model").agg(
@@ -214,7 +214,7 @@ def final_value_quantiles(settings: DataFrame, scores: DataFrame, accuracy: int
     ``percentile_approx`` keeps a bounded sketch per group (partial aggregation), so a group's
     values are never collected; its rank error is at most n / accuracy.
     """
-    pairs = _role_pairs(settings, scores).filter(F.col("total_value").isNotNull())
+    pairs = role_pairs(settings, scores).filter(F.col("total_value").isNotNull())
     q = F.percentile_approx("total_value", [0.1, 0.5, 0.9], accuracy)
     return pairs.groupBy("role", "api_type", "model").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "role", "api_type", "model", "n",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewchain.operators.scorecards import token_counts
+from brewchain.sources.versions import commit_version, committed_versions
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -53,28 +54,6 @@ def _merge(stored: DataFrame, batch_sums: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, store: str) -> list:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{store}/{name}/_COMMITTED")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _commit(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_COMMITTED")
-    path.getFileSystem(conf).create(path, True).close()
-
-
 def seed_token_store(spark: SparkSession, store: str, totals: DataFrame) -> None:
     """Start a token store at ``store`` with the given totals and no applied calls."""
     folder = f"{store}/v=0"
@@ -82,12 +61,12 @@ def seed_token_store(spark: SparkSession, store: str, totals: DataFrame) -> None
     spark.createDataFrame([], T.StructType([T.StructField("call_id", T.LongType())])).write.mode("overwrite").parquet(
         f"{folder}/applied"
     )
-    _commit(spark, folder)
+    commit_version(spark, folder)
 
 
 def read_token_store(spark: SparkSession, store: str) -> DataFrame:
     """The current totals of a token store (its latest committed version)."""
-    versions = _versions(spark, store)
+    versions = committed_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.parquet(f"{store}/v={versions[-1]}/totals")
@@ -101,7 +80,7 @@ def merge_token_totals(spark: SparkSession, store: str, model_calls: DataFrame)
     a marker file once both parts are written. Rerunning a merge after a failure, or merging the
     same calls again, never counts a call twice; readers never see a half-written version.
     """
-    versions = _versions(spark, store)
+    versions = committed_versions(spark, store)
     if versions:
         current = f"{store}/v={versions[-1]}"
         stored = spark.read.parquet(f"{current}/totals")
@@ -119,5 +98,18 @@ def merge_token_totals(spark: SparkSession, store: str, model_calls: DataFrame)
     folder = f"{store}/v={nxt}"
     merged.write.mode("overwrite").parquet(f"{folder}/totals")
     applied.unionByName(fresh.select(F.col("call_id").cast("long"))).write.mode("overwrite").parquet(f"{folder}/applied")
-    _commit(spark, folder)
+    commit_version(spark, folder)
     return spark.read.parquet(f"{folder}/totals")
+
+
+def read_token_counter_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Token counter files, each one JSON object, as rows of the ``token_counters`` table.
+
+    ``paths`` are files or folders. A file that is no JSON object, such as one cut off while it was written,
+    counts as empty. Counts that are absent or null are null, and so are all four of an entry that is no object.
+    """
+    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    entries = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    rows = files.select(F.col("_metadata.file_path").alias("file_path"), F.explode(entries).alias("counter_key", "_entry"))
+    counts = ("prompt_tokens", "completion_tokens", "input_tokens", "output_tokens")
+    return rows.select("file_path", "counter_key", *(F.try_variant_get("_entry", f"$.{c}", "long").alias(c) for c in counts))

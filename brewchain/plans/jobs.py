@@ -15,7 +15,9 @@ from brewchain.operators import normalize as nz
 from brewchain.params import DEFAULT_PARAMS, GameParams
 from brewchain.plans.stages import Stages
 from brewchain.sources import documents as docs_io
+from brewchain.sources import long_documents, run_store
 from brewchain.sources.tables import LogTables
+from brewchain.sources.work import WorkTables
 
 # The analyzer's five normalized datasets.
 NORMALIZED_DATASETS = (
@@ -76,6 +78,14 @@ def normalize_run_exports(spark: SparkSession, stages: Stages, out_dir: str, fmt
 
     Every run found in the trade, snapshot, demand or contract log gets all five rows.
     """
+    write_normalized(spark, stages, out_dir, fmt)
+    t = stages.tables
+    runs = _runs(t.trade_log, t.round_snapshots, t.demand_log, t.contract_log)
+    return _counts(spark, runs, out_dir, NORMALIZED_DATASETS, fmt, "dataset")
+
+
+def write_normalized(spark: SparkSession, stages: Stages, out_dir: str, fmt: str = "parquet") -> None:
+    """Write the five normalized datasets."""
     s = stages
     datasets = {
         "transactions_normalized": s.transactions,
@@ -88,9 +98,6 @@ def normalize_run_exports(spark: SparkSession, stages: Stages, out_dir: str, fmt
     # Created contracts are derived from the events just written rather than normalized again.
     events = spark.read.parquet(f"{out_dir}/contracts_events") if fmt == "parquet" else s.events
     _write(nz.created_contracts(events), f"{out_dir}/contracts_created_normalized", fmt)
-    t = s.tables
-    runs = _runs(t.trade_log, t.round_snapshots, t.demand_log, t.contract_log)
-    return _counts(spark, runs, out_dir, NORMALIZED_DATASETS, fmt, "dataset")
 
 
 def write_analysis_reports(spark: SparkSession, stages: Stages, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -161,3 +168,74 @@ def analyze_run_exports(
     normalized = normalize_run_exports(spark, stages, out_dir, fmt)
     reports = write_analysis_reports(spark, stages, out_dir, fmt).withColumnRenamed("report", "dataset")
     return normalized.unionByName(reports)
+
+
+def refresh_run_exports(
+    spark: SparkSession, store: str, json_lines: Optional[Iterable[str]] = None, documents: Optional[Iterable[str]] = None
+) -> DataFrame:
+    """Bring the stored normalized datasets up to date with a batch of export documents.
+
+    Runs of the batch replace their stored rows in all five datasets, other runs are not touched. A
+    malformed document, or a run that comes twice in one batch, fails the batch and changes nothing.
+    Returns the stored rows per run and dataset. Read the datasets with ``run_store.read_stored``.
+    """
+    work = WorkTables(spark, "refresh")
+    try:
+        docs = work.save("documents", docs_io.read_documents(spark, json_lines, documents))
+        twice = docs.groupBy("run_id").count().where("count > 1").first()
+        if twice:
+            raise ValueError(f"run {twice['run_id']!r} comes {twice['count']} times in one batch")
+        stages = Stages(spark, docs_io.tables_from_documents(docs))
+        run_store.add_runs(spark, store, docs, lambda folder: write_normalized(spark, stages, folder))
+    finally:
+        work.close()
+    return stored_rows(spark, store)
+
+
+def stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Rows that a run store holds per run and dataset, 0 where it holds none."""
+    found = None
+    for name in NORMALIZED_DATASETS:
+        rows = run_store.read_stored(spark, store, name).groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"))
+        rows = rows.withColumn("dataset", F.lit(name))
+        found = rows if found is None else found.unionByName(rows)
+    grid = run_store.stored_runs(spark, store).select("run_id", F.explode(F.array(*map(F.lit, NORMALIZED_DATASETS))).alias("dataset"))
+    return grid.join(found, ["run_id", "dataset"], "left").select("run_id", "dataset", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
+# The column of each normalized dataset that totals its amounts.
+AMOUNTS = dict(zip(NORMALIZED_DATASETS, ("money", "money", "demand", "amount", "amount")))
+
+
+def normalize_long_game(spark: SparkSession, store: str, path: str) -> DataFrame:
+    """Normalize the one document in ``path``, of any size, into a run store.
+
+    Returns rows written and the total of their amounts per dataset. The run's earlier rows are replaced
+    once all datasets are written; a document that is cut off changes nothing.
+    """
+    work = WorkTables(spark, "long-game")
+    try:
+        run_id, tables = long_documents.read_long_document(spark, path, work)
+        stages = Stages(spark, tables)
+        run = spark.range(1).select(F.lit(run_id).alias("run_id"))
+        run_store.add_runs(spark, store, run, lambda folder: write_normalized(spark, stages, folder))
+    finally:
+        work.close()
+    totals = None
+    for name, amount in AMOUNTS.items():
+        rows = run_store.read_stored(spark, store, name).where(F.col("run_id") == F.lit(run_id))
+        total = rows.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(F.col(amount).cast("double")), F.lit(0.0)).alias("total"))
+        total = total.select(F.lit(name).alias("dataset"), "row_count", "total")
+        totals = total if totals is None else totals.unionByName(total)
+    return totals
+
+
+def timeline_from_documents(
+    spark: SparkSession, json_lines: Optional[Iterable[str]] = None, documents: Optional[Iterable[str]] = None
+) -> DataFrame:
+    """The contract timeline of export documents, whose contract ids may be any text."""
+    docs = WorkTables(spark, "timeline").save("documents", docs_io.read_documents(spark, json_lines, documents))
+    s = Stages(spark, docs_io.tables_from_documents(docs))
+    return contracts.contract_timeline(s.created, s.terminations).select(
+        "run_id", "seq", *TIMELINE_REPORT_COLUMNS, "ordinal", "broken_round", "cancelled_round"
+    )

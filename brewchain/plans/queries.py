@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewchain.operators import contracts, finance, fulfilment, ledgers, mix, replies, scorecards, tokens
+from brewchain.operators import contracts, finance, fulfilment, ledgers, mix, replies, scorecards, studies, tokens
 from brewchain.operators import normalize as nz
 from brewchain.plans import jobs
 from brewchain.plans.stages import Stages
@@ -205,8 +205,7 @@ def shortage_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contract_fulfilment(spark: SparkSession, base: str) -> DataFrame:
-    s = _s(spark, base)
-    return fulfilment.contract_fulfilment(s.schedule, s.allocated, s.terminations)
+    return _s(spark, base).fulfilled
 
 
 # -- ledgers ---------------------------------------------------------------------------------
@@ -272,6 +271,41 @@ def log_quality_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# -- studies over all runs --------------------------------------------------------------------
+
+def contract_effect(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.contract_effect(s.scores, s.attributed, s.tables.dialogue_log, s.p)
+
+
+def survival_by_model(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.survival_by_model(s.settings, s.scores, s.bankruptcies)
+
+
+def bullwhip_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.bullwhip_by_stage(s.demand, s.backlog, s.production)
+
+
+def edge_fill_rates(spark: SparkSession, base: str) -> DataFrame:
+    return studies.edge_fill_rates(_s(spark, base).allocated)
+
+
+def contract_price_audit(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.contract_price_audit(s.created, s.fulfilled, s.p)
+
+
+def edge_trade_costs(spark: SparkSession, base: str) -> DataFrame:
+    return studies.edge_trade_costs(_s(spark, base).attributed)
+
+
+def contract_conduct_by_model(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.contract_conduct_by_model(s.settings, s.fulfilled)
+
+
 # -- replies ---------------------------------------------------------------------------------
 
 def clean_replies(spark: SparkSession, base: str) -> DataFrame:

@@ -159,6 +159,10 @@ class Stages:
     def allocated(self) -> DataFrame:
         return self._stage("allocated", fulfilment.allocate_stock(self.ranked, self.stock, self.p))
 
+    @cached_property
+    def fulfilled(self) -> DataFrame:
+        return fulfilment.contract_fulfilment(self.schedule, self.allocated, self.terminations)
+
     # -- ledgers ----------------------------------------------------------------------------
 
     @cached_property
