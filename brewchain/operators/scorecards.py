@@ -41,6 +41,14 @@ def round_metrics(states: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFram
         F.coalesce(F.col("backlog_units"), F.lit(0.0)).alias("ending_backlog"),
     )
     d = previous_row(latest, ["run_id", "company"], "round", ["ending_money", "ending_inventory", "ending_backlog"], "_p")
+    return metrics_beside_previous(d, p)
+
+
+def metrics_beside_previous(d: DataFrame, p: GameParams = DEFAULT_PARAMS, *kept: str) -> DataFrame:
+    """The metrics of ``round_metrics`` for snapshots that stand beside the one before, ``_p``, null for the first.
+
+    The columns in ``kept`` stay too.
+    """
     first = F.col("_p").isNull()
 
     def prev(col: str, start: float) -> Column:
@@ -54,7 +62,7 @@ def round_metrics(states: DataFrame, p: GameParams = DEFAULT_PARAMS) -> DataFram
         (F.col("ending_backlog") - prev("ending_backlog", 0.0)).alias("backlog_change"),
         (F.col("ending_inventory") * F.lit(p.storage_cost)).alias("storage_cost"),
         (prev("ending_backlog", 0.0) * rate).alias("backlog_fees_paid"),
-        "ending_money", "ending_inventory", "ending_backlog",
+        "ending_money", "ending_inventory", "ending_backlog", *kept,
     )
 
 

@@ -381,7 +381,15 @@ def round_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "round-monitor")
     query = monitors.start_round_monitor_stream(
         stream_table(spark, base, "round_snapshots", 1),
-        f"{work}/snapshots", f"{work}/metrics", f"{work}/alerts", f"{work}/checkpoint",
+        f"{work}/metrics", f"{work}/alerts", f"{work}/checkpoint",
     )
     query.awaitTermination()
     return monitors.current_round_metrics(spark, f"{work}/metrics")
+
+
+def stalled_games_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the model calls and return the stretches in which each game was active."""
+    work = new_work_dir(spark, "stalled-games")
+    query = monitors.start_stalled_games_stream(stream_table(spark, base, "model_calls", 1), f"{work}/stretches", f"{work}/checkpoint")
+    query.awaitTermination()
+    return monitors.current_stretches(spark, f"{work}/stretches")

@@ -1,12 +1,14 @@
-"""Structured Streaming jobs: running token totals and a per-round company monitor.
+"""Structured Streaming jobs: running token totals, a per-round company monitor and a watch for stalled games.
 
-Both read a table as a file stream, keep their progress in a checkpoint folder and write through
+All read a table as a file stream, keep their progress in a checkpoint folder and write through
 ``foreachBatch`` with overwrite-by-batch-id, so a restarted query that replays its last batch
 replaces that batch's output instead of duplicating it.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewchain.operators import normalize as nz
 from brewchain.operators import scorecards
 from brewchain.params import DEFAULT_PARAMS, GameParams
+from brewchain.streaming.states import CallStretches, SnapshotRounds
 
 
 def token_totals(calls: DataFrame) -> DataFrame:
@@ -46,16 +49,20 @@ def start_token_usage_stream(
     return writer.start()
 
 
-def _metrics_with_alert(states: DataFrame, p: GameParams) -> DataFrame:
-    m = scorecards.round_metrics(states, p)
-    return m.withColumn(
-        "bankrupt", F.when(F.col("ending_money").isNotNull(), F.col("ending_money") < 0)
-    )
+def _start(results: DataFrame, publish, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state is kept by key in RocksDB, which the state of ``states`` needs."""
+    spark, name = results.sparkSession, "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = results.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
 
 
 def start_round_monitor_stream(
     snapshots: DataFrame,
-    store_dir: str,
     out_dir: str,
     alerts_dir: str,
     checkpoint: str,
@@ -64,36 +71,52 @@ def start_round_monitor_stream(
 ) -> StreamingQuery:
     """Per-round company metrics and bankruptcy alerts as snapshots arrive.
 
-    Each micro-batch appends its normalized snapshots to ``store_dir``, recomputes the metrics of
-    every (run, company) it touched from all stored snapshots of those keys (so a snapshot that
-    arrives late, or a later repeat of a round, is placed by its round), writes them under
-    ``out_dir/batch=<id>``, and appends alert rows for newly arrived snapshots whose money is
-    below zero under ``alerts_dir/batch=<id>``. Read the current metrics with
-    ``current_round_metrics``.
+    The state holds each company's snapshots in blocks of rounds, so a batch reads and computes only what
+    its own snapshots touch: their rounds, and the round after each, whose changes depend on them. A late
+    snapshot is placed by its round, a later repeat of a round replaces the earlier one. Every batch writes
+    the metrics it changed under ``out_dir/batch=<id>``, and those of arrived snapshots with money below
+    zero under ``alerts_dir/batch=<id>``. Read the current metrics with ``current_round_metrics``.
     """
+    rows = nz.normalize_round_states(snapshots).where("round is not null")
+    rows = rows.select("run_id", "company", "round", "seq", "money", "inventory", F.coalesce("backlog_units", F.lit(0.0)).alias("backlog"))
+    changed = rows.groupBy("run_id", "company").transformWithStateInPandas(SnapshotRounds(), SnapshotRounds.OUTPUT, "update", "none")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = nz.normalize_round_states(batch)
-        rows.write.mode("overwrite").parquet(f"{store_dir}/batch={batch_id}")
-        fresh = spark.read.parquet(f"{store_dir}/batch={batch_id}")
-        keys = fresh.select("run_id", "company").distinct()
-        stored = spark.read.parquet(store_dir).drop("batch").join(keys, ["run_id", "company"], "left_semi")
-        metrics = _metrics_with_alert(stored, p)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        endings = ("ending_money", "ending_inventory", "ending_backlog")
+        beside = batch.withColumn("_p", F.when(F.col("has_previous"), F.struct(*(F.col(f"previous_{c}").alias(c) for c in endings))))
+        metrics = scorecards.metrics_beside_previous(beside, p, "arrived").withColumn("bankrupt", F.col("ending_money") < 0)
         metrics.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        arrived = fresh.select("run_id", "company", "round").distinct()
-        alerts = spark.read.parquet(f"{out_dir}/batch={batch_id}").filter(F.col("bankrupt")).join(
-            arrived, ["run_id", "company", "round"], "left_semi"
-        )
-        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        written = batch.sparkSession.read.parquet(f"{out_dir}/batch={batch_id}")
+        written.where("bankrupt and arrived").drop("arrived").write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
 
-    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return _start(changed, publish, checkpoint, trigger)
 
 
 def current_round_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest metrics per run and company: the rows of the last batch that touched the key."""
-    m = spark.read.parquet(out_dir)
-    last = m.groupBy("run_id", "company").agg(F.max("batch").alias("batch"))
-    return m.join(last, ["run_id", "company", "batch"], "inner").drop("batch")
+    """The latest metrics per run, company and round: those of the last batch that changed them."""
+    m = spark.read.parquet(out_dir).drop("arrived")
+    keys = ("run_id", "company", "round")
+    return m.groupBy(*keys).agg(F.max_by(F.struct(*(c for c in m.columns if c not in (*keys, "batch"))), "batch").alias("_m")).select(*keys, "_m.*")
+
+
+def start_stalled_games_stream(
+    calls: DataFrame, out_dir: str, checkpoint: str, gap: timedelta = timedelta(minutes=10), trigger: dict = None
+) -> StreamingQuery:
+    """Watch for games that hang: the stretches of each run in which no call comes more than ``gap`` after the last.
+
+    Calls delivered twice count once, however late the copy. Late calls extend a stretch, open an earlier one or join two. Every batch writes all
+    stretches of the runs it touched under ``out_dir/batch=<id>``; read them with ``current_stretches``.
+    """
+    unique = calls.select("call_id", "run_id", "called_at").dropDuplicates(["call_id"])
+    stretches = unique.groupBy("run_id").transformWithStateInPandas(CallStretches(gap), CallStretches.OUTPUT, "update", "none")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    return _start(stretches, publish, checkpoint, trigger)
+
+
+def current_stretches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest stretches of each run. A run with more than one has hung."""
+    found = spark.read.parquet(out_dir)
+    return found.join(found.groupBy("run_id").agg(F.max("batch").alias("batch")), ["run_id", "batch"], "left_semi").drop("batch")
