@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewchain.operators import contracts, finance, fulfilment, ledgers, mix, replies, scorecards, studies, tokens
+from brewchain.operators import comparisons, contracts, finance, fulfilment, ledgers, mix, replies, scorecards, studies, tokens
 from brewchain.operators import normalize as nz
 from brewchain.plans import jobs
 from brewchain.plans.stages import Stages
@@ -306,6 +306,25 @@ def contract_conduct_by_model(spark: SparkSession, base: str) -> DataFrame:
     return studies.contract_conduct_by_model(s.settings, s.fulfilled)
 
 
+def negotiation_results(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return studies.negotiation_results(s.tables.dialogue_log, s.created)
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return comparisons.compare_models(s.settings, s.scores)
+
+
+def stock_policy_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return comparisons.stock_policy_benchmark(finance.align_demand(s.states, s.demand), s.scores, p=s.p)
+
+
+def bankruptcy_risk(spark: SparkSession, base: str) -> DataFrame:
+    return comparisons.bankruptcy_risk(scorecards.round_metrics(_s(spark, base).states))
+
+
 # -- replies ---------------------------------------------------------------------------------
 
 def clean_replies(spark: SparkSession, base: str) -> DataFrame:
