@@ -12,7 +12,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TEXT = "#text"
 GOLD = "data-gold"  # marks main text in pages that are made for training
-_tag = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# A quote only opens a value after an equals sign. Every branch takes its characters for good, so that a
+# tag without an end is read once; it reaches to the end of the page.
+_value = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s"'>][^\s>]*+)?"""
+_tag = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|{_value})*+)(?:>|\Z)""", re.DOTALL)
 _token = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _blank = re.compile(r"\s+")
 
@@ -31,6 +34,21 @@ class Node:
             parent.children.append(self)
 
 
+def _after_raw(page: str, at: int, tag: str, attributes: str) -> int:
+    """Where the page goes on after an element whose content is no text; drawings and templates can be nested."""
+    if tag == "svg" and attributes.endswith("/"):
+        return at
+    open_tags = 1
+    for found in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])", re.IGNORECASE).finditer(page, at):
+        if found[1]:
+            open_tags -= 1
+        elif tag in ("svg", "template"):
+            open_tags += not page.startswith("/", max(page.find(">", found.end()) - 1, 0))
+        if not open_tags:
+            return page.find(">", found.start()) + 1 or len(page)
+    return len(page)
+
+
 def parse(page: str) -> list[Node]:
     """The page's nodes in document order, the root first. Never fails: unclosed and stray tags are mended.
 
@@ -79,8 +97,7 @@ def parse(page: str) -> list[Node]:
                     break
             continue
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(page, at)
-            at = page.find(">", end.start()) + 1 or len(page) if end else len(page)
+            at = _after_raw(page, at, tag, attributes)
             continue
         ended = ENDS.get(tag, ())
         if stack[-1].tag == "p" or stack[-1].tag in ended:

@@ -11,6 +11,7 @@ makes it known which of their nodes hold main text.
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,15 @@ from brewchain.llm.boosted_trees import BoostedTrees
 from brewchain.llm.html_tree import GOLD, TEXT, Node, parse
 
 TAGS = ("#text", "p", "h1", "h2", "li", "ul", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "table", "blockquote", "pre")
-# words in class, id and role values that tell main text from the rest of a page
-MAIN_WORDS = ("article", "content", "post", "entry", "main", "story", "body", "text")
-OTHER_WORDS = ("nav", "menu", "head", "foot", "side", "ad", "promo", "sponsor", "comment", "cookie", "notice", "consent", "banner", "related", "share", "social", "newsletter", "subscribe", "login", "search", "breadcrumb", "widget", "popup", "legal", "reply", "discuss")
+# whole words in class, id and role values that tell main text from the rest of a page
+MAIN_WORDS = frozenset("article content contents post entry main story body text".split())
+OTHER_WORDS = frozenset(
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disclaimer
+    footer form gdpr header legal login masthead menu nav navbar navigation newsletter notice popup promo promoted promotion related replies
+    reply search searchbar share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget widgets""".split()
+)
+# names of containers that say nothing about what is in them, though some begin like names above
+NEUTRAL_NAMES = ("address", "heading", "advice", "adventure", "searchable", "section", "row", "left", "c1", "sideways", "footnotes", "navy")
 PAGES = 16
 
 
@@ -35,8 +42,10 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 300, seed: int = 7,
     text. Up to ``sample_pages`` pages with text, those with the least hash, lend their words to the
     training pages; without any, made-up words serve.
     """
-    sample = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(html_col, F.lit(seed)).alias("h")).orderBy("h").limit(sample_pages)
-    shared = pages.sparkSession.sparkContext.broadcast(vars(train([r["html"] for r in sample.select("html").collect()], seed)))
+    hashed = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(html_col, F.lit(seed)).alias("h"))
+    least = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(sample_pages).collect()]  # pages are fetched once they are chosen
+    sample = hashed.where(F.col("h") <= (least[-1] if least else 0)).dropDuplicates(["h"]).orderBy("h")
+    shared = pages.sparkSession.sparkContext.broadcast(vars(train([r["html"] for r in sample.collect()], seed)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = BoostedTrees()
@@ -118,8 +127,8 @@ def words(node: Node) -> tuple[int, int]:
         return 0, 1
     if not node.names:
         return 0, 0
-    names = node.names.replace("-", " ").replace("_", " ").split()
-    return int(any(n.startswith(MAIN_WORDS) for n in names)), int(any(n.startswith(OTHER_WORDS) for n in names))
+    names = set(re.findall(r"[^\W\d_]+", node.names))
+    return int(not names.isdisjoint(MAIN_WORDS)), int(not names.isdisjoint(OTHER_WORDS))
 
 
 def train(sample: list[str], seed: int, layouts: int = 600) -> BoostedTrees:
@@ -158,6 +167,12 @@ def training_page(pool: list[str], draw: random.Random) -> str:
         end = draw.choice(("</p>", "</p>", ""))
         return "".join(f"<p>{text(*draw.choice(((1, 8), (10, 60), (40, 200))))}{end}" for _ in range(draw.randint(low, high)))
 
+    def table() -> str:
+        cells = draw.randint(2, 5)
+        row = lambda tag: "<tr>" + "".join(f"<{tag}>{text(1, 6)}</{tag}>" for _ in range(cells)) + "</tr>"
+        return f"<table>{row('th') if draw.random() < 0.7 else ''}{''.join(row('td') for _ in range(draw.randint(1, 8)))}</table>"
+
+    plain = lambda: draw.choice(("", "", f' class="{draw.choice(NEUTRAL_NAMES)}"'))
     menu = lambda: named("nav div ul", "nav menu navbar main-menu top-nav", links(3, 12))
     advert = lambda: named("div aside", "ad ads advert sponsored promo banner", text(3, 30))
     notice = lambda: named("div", "cookie-notice consent notice popup cookie-banner", f"<p>{text(5, 40)}</p><button>{text(1, 2)}</button>")
@@ -166,10 +181,10 @@ def training_page(pool: list[str], draw: random.Random) -> str:
     comments = lambda: named("section div", "comments comment-list discussion replies", f"<h3>{text(1, 3)}</h3>" + "".join(f'<div class="comment"><b>{text(1, 2)}</b>{paragraphs(1, 3)}</div>' for _ in range(draw.randint(1, 6))))
     share = lambda: named("div", "share social newsletter subscribe", draw.choice((links(2, 5), text(3, 15))))
     title = f"<h1 {GOLD}>{text(2, 14)}</h1>" if draw.random() < 0.8 else ""
-    extra = draw.choice(("", "", f"<blockquote><p>{text(5, 40)}</p></blockquote>", f"<ul><li>{text(3, 20)}</li><li>{text(3, 20)}</li></ul>", f"<h2>{text(2, 8)}</h2>", f"<pre>{text(5, 30)}</pre>"))
-    body = f"<div {GOLD}>{paragraphs(1, 12)}{extra}{paragraphs(0, 5)}</div>" if draw.random() < 0.4 else "".join(f"<p {GOLD}>{text(*draw.choice(((1, 8), (10, 60), (40, 200))))}</p>" for _ in range(draw.randint(1, 15)))
+    extra = draw.choice(("", "", f"<blockquote><p>{text(5, 40)}</p></blockquote>", f"<ul><li>{text(3, 20)}</li><li>{text(3, 20)}</li></ul>", f"<h2>{text(2, 8)}</h2>", f"<pre>{text(5, 30)}</pre>", table(), table()))
+    body = f"<div {GOLD}{plain()}>{paragraphs(1, 12)}{extra}{paragraphs(0, 5)}</div>" if draw.random() < 0.4 else "".join(f"<p {GOLD}>{text(*draw.choice(((1, 8), (10, 60), (40, 200))))}</p>" for _ in range(draw.randint(1, 15)))
     inside = "".join(part() for part in draw.sample((advert, share, comments, side, form), draw.choice((0, 0, 0, 1, 2))))
-    article = named(draw.choice(("article", "article main", "div section div td")), "content post entry article post-body main-content story text", title + body + inside)
+    article = named(draw.choice(("article", "article main", "div section div td")), "content post entry article post-body main-content story text address heading advice adventure searchable page-1 block", title + body + inside)
     before = [named("header div", "header masthead page-header", f"<p>{text(1, 6)}</p>" + draw.choice(("", menu()))), menu(), advert(), notice(), form()]
     after = [named("footer div", "footer site-footer legal", f"<p>&copy; {text(2, 25)}</p>" if draw.random() < 0.5 else f"&copy; {text(2, 25)}"), comments(), side(), share(), advert(), notice()]
     some = lambda parts: "".join(draw.sample(parts, draw.randint(1, len(parts))))
