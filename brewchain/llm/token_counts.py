@@ -55,11 +55,14 @@ class PieceCounter:
 
     def count(self, texts: list[str | None]) -> list[int]:
         """The number of tokens of each text."""
-        split = [_ends.split(text) if text and ("  " in text or text[0] == " ") else text.split(" ") if text else [] for text in texts]
+        # the library writes a space as this mark, so a text that holds it is not cut
+        marked = {k: text for k, text in enumerate(texts) if text and "▁" in text}
+        counts = dict(zip(marked, map(len, self._encode(list(marked.values()), num_threads=1)), strict=True))
+        split = [[] if not text or k in marked else _ends.split(text) if "  " in text or text[0] == " " else text.split(" ") for k, text in enumerate(texts)]
         if len(self._known) > KNOWN:
             self._known = {}
         known = self._known
         new = list({word for words in split for word in words if word not in known})
         known.update(zip(new, map(len, self._encode(new, num_threads=1)), strict=True))
         known[""] = 1  # a space at the end of a text
-        return [sum(map(known.__getitem__, words)) for words in split]
+        return [counts.get(k, 0) + sum(map(known.__getitem__, words)) for k, words in enumerate(split)]
