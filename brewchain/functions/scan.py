@@ -19,7 +19,7 @@ Order columns must be integral and unique within each group; group keys must not
 
 from __future__ import annotations
 
-from typing import Iterable, Optional, Sequence
+from typing import Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,12 +59,14 @@ def prefix_sum(
     *,
     running_min: Optional[str] = None,
     running_max: Optional[str] = None,
+    earlier_min: Optional[str] = None,
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Add ``out``, the sum of ``value`` (null as 0) over the group's rows up to this one.
 
     ``running_min`` / ``running_max`` name optional columns holding the smallest / largest value
-    that ``out`` has taken up to this row. They give closed forms for capped recurrences:
+    that ``out`` has taken up to this row, ``earlier_min`` one for the smallest up to the row before (null
+    for the first row). They give closed forms for capped recurrences:
     ``c_t = max(0, c_{t-1} + x_t)`` from 0 is ``S_t - least(0, min S)``.
     """
     by = list(by)
@@ -77,6 +79,10 @@ def prefix_sum(
     if running_min:
         d = d.withColumn("_lmin", F.min("_loc").over(w_in))
         keep.append("_lmin")
+    if earlier_min:
+        d = d.withColumn("_lbefore", F.min("_loc").over(Window.partitionBy(*by, "_blk").orderBy(order).rowsBetween(_UNB, -1)))
+        keep.append("_lbefore")
+    if running_min or earlier_min:
         aggs.append(F.min("_loc").alias("_bmin"))
     if running_max:
         d = d.withColumn("_lmax", F.max("_loc").over(w_in))
@@ -85,18 +91,31 @@ def prefix_sum(
     g = _gather(d, by, keep, aggs)
     w = _blocks_before(by)
     g = g.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0.0)))
-    if running_min:
+    if running_min or earlier_min:
         g = g.withColumn("_pmin", F.min(F.col("_off") + F.col("_bmin")).over(w))
     if running_max:
         g = g.withColumn("_pmax", F.max(F.col("_off") + F.col("_bmax")).over(w))
     computed = {out: lambda: F.col("_off") + F.col("_e._loc")}
     if running_min:
         computed[running_min] = lambda: F.least(F.col("_pmin"), F.col("_off") + F.col("_e._lmin"))
+    if earlier_min:
+        computed[earlier_min] = lambda: F.least(F.col("_pmin"), F.col("_off") + F.col("_e._lbefore"))
     if running_max:
         computed[running_max] = lambda: F.greatest(F.col("_pmax"), F.col("_off") + F.col("_e._lmax"))
     return _spread(g, columns, computed)
 
 
+def prefix_sums(df: DataFrame, by: Sequence[str], order: str, values: Mapping[str, Column], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add a column for each of ``values``, its sum (null as 0) over the group's rows up to this one."""
+    by, columns = list(by), df.columns
+    d = _blocked(df, order, width).withColumns({f"_v_{out}": F.coalesce(v.cast("double"), F.lit(0.0)) for out, v in values.items()})
+    w_in = Window.partitionBy(*by, "_blk").orderBy(order).rowsBetween(_UNB, _CUR)
+    d = d.withColumns({f"_loc_{out}": F.sum(f"_v_{out}").over(w_in) for out in values})
+    g = _gather(d, by, columns + [f"_loc_{out}" for out in values], [F.sum(f"_v_{out}").alias(f"_tot_{out}") for out in values])
+    g = g.withColumns({f"_off_{out}": F.coalesce(F.sum(f"_tot_{out}").over(_blocks_before(by)), F.lit(0.0)) for out in values})
+    return _spread(g, columns, {out: lambda out=out: F.col(f"_off_{out}") + F.col(f"_e._loc_{out}") for out in values})
+
+
 def running_max(
     df: DataFrame,
     by: Sequence[str],

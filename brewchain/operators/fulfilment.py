@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewchain.functions.scan import prefix_sum, previous_row
+from brewchain.functions.scan import prefix_sum
 from brewchain.functions.text import parse_integer
 from brewchain.operators.normalize import demand_per_round, run_round_range
 from brewchain.params import DEFAULT_PARAMS, EDGES, GameParams
@@ -232,14 +232,14 @@ def backlog_ledger(
         .withColumn("new_orders", F.coalesce("new_orders", F.lit(0.0)))
         .withColumn("on_hand", F.coalesce("on_hand", F.lit(0.0)))
     )
-    g = prefix_sum(g, ["run_id", "seller", "buyer"], "round", F.col("new_orders") - F.col("on_hand"), "_s", running_min="_m")
+    g = prefix_sum(g, ["run_id", "seller", "buyer"], "round", F.col("new_orders") - F.col("on_hand"), "_s", running_min="_m", earlier_min="_m_before")
     closing = F.col("_s") - F.least(F.lit(0.0), F.col("_m"))
     g = g.withColumn("closing", closing).withColumn("_rate", _price_of(F.col("seller"), p.backlog_fees))
-    # The grid is dense in rounds, so the opening is the previous row's closing.
-    g = previous_row(g, ["run_id", "seller", "buyer"], "round", ["closing"], "_prev")
+    # The grid is dense in rounds, so the opening is the previous row's closing, by the same form.
+    opening = F.col("_s") - (F.col("new_orders") - F.col("on_hand")) - F.least(F.lit(0.0), F.col("_m_before"))
     return g.select(
         "run_id", "seller", "buyer", "round",
-        F.coalesce(F.col("_prev.closing"), F.lit(0.0)).alias("opening"),
+        opening.alias("opening"),
         "new_orders", "on_hand", "closing",
         (F.col("closing") * F.col("_rate")).alias("fee"),
         F.when(F.col("_n_fee") > 0, F.col("_fee_money") / F.col("_rate")).alias("logged_closing"),

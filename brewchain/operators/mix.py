@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewchain.functions.scan import prefix_sum
+from brewchain.functions.scan import prefix_sums
 from brewchain.operators.normalize import _candidate_flags, transactions_with_extra, whole_run_quantity
 from brewchain.params import MIX_TYPES
 
@@ -65,24 +65,22 @@ def edge_coverage(deliveries: DataFrame, contracts: DataFrame) -> DataFrame:
         (F.col("type_norm") == "fixed").cast("int").alias("_fx"),
         (F.col("type_norm") == "flexible").cast("int").alias("_fl"),
     ).filter(F.col("_first") <= F.col("_last"))
-    starts = c.select("run_id", "from_party", "to_party", F.col("_first").alias("round"), "_fx", "_fl")
-    ends = c.select(
-        "run_id", "from_party", "to_party", (F.col("_last") + 1).alias("round"),
-        (-F.col("_fx")).alias("_fx"), (-F.col("_fl")).alias("_fl"),
+    changes = F.array(
+        F.struct(F.col("_first").alias("round"), "_fx", "_fl"),
+        F.struct((F.col("_last") + 1).alias("round"), (-F.col("_fx")).alias("_fx"), (-F.col("_fl")).alias("_fl")),
     )
+    edges = c.select("run_id", "from_party", "to_party", F.inline(changes))
     probes = (
         deliveries.filter(F.col("from_party").isNotNull() & F.col("to_party").isNotNull())
         .select("run_id", "from_party", "to_party", "round", F.lit(0).alias("_fx"), F.lit(0).alias("_fl"))
     )
     deltas = (
-        starts.unionByName(ends)
-        .unionByName(probes)
+        edges.unionByName(probes)
         .groupBy("run_id", "from_party", "to_party", "round")
         .agg(F.sum("_fx").alias("_fx"), F.sum("_fl").alias("_fl"))
     )
     keys = ["run_id", "from_party", "to_party"]
-    cov = prefix_sum(deltas, keys, "round", F.col("_fx"), "fixed_live")
-    cov = prefix_sum(cov, keys, "round", F.col("_fl"), "flexible_live")
+    cov = prefix_sums(deltas, keys, "round", {"fixed_live": F.col("_fx"), "flexible_live": F.col("_fl")})
     return cov.select(*keys, "round", "fixed_live", "flexible_live")
 
 

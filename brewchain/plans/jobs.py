@@ -105,21 +105,20 @@ def write_analysis_reports(spark: SparkSession, stages: Stages, out_dir: str, fm
     s = stages
     p = s.p
     timeline = contracts.contract_timeline(s.created, s.terminations)
+    # written once each, because several reports, and the samples that order them, read these
     attributed = s.stage("attributed", s.attributed)
+    panel = s.stage("panel", finance.report_panel(s.states, s.demand, p))
     reports = {
-        "1_money_cumulative": (finance.money_cumulative(s.states, s.demand, p), ("run_id", "round")),
-        "2_profit_per_round": (finance.money_delta(s.states, s.demand, p), ("run_id", "round")),
-        "3_value_cumulative": (finance.value_cumulative(s.states, s.demand, p), ("run_id", "round")),
-        "4_value_per_round": (finance.value_delta(s.states, s.demand, p), ("run_id", "round")),
+        "1_money_cumulative": (finance.money_cumulative(s.states, s.demand, p, panel), ("run_id", "round")),
+        "2_profit_per_round": (finance.money_delta(s.states, s.demand, p, panel), ("run_id", "round")),
+        "3_value_cumulative": (finance.value_cumulative(s.states, s.demand, p, panel), ("run_id", "round")),
+        "4_value_per_round": (finance.value_delta(s.states, s.demand, p, panel), ("run_id", "round")),
         "5_supply_structure": (mix.supply_mix_volume(attributed, s.tables.trade_log), ("run_id", "round")),
         "5_supply_structure_money": (mix.supply_mix_money(attributed, s.tables.trade_log), ("run_id", "round")),
         "6_contract_timeline": (timeline, ("run_id", "ordinal", "seq")),
     }
     for name, (df, order) in reports.items():
-        # Stage the report first: the range partitioning of the ordered write samples its input,
-        # which is then a small Parquet read instead of a second run of the whole report.
-        staged = s.stage(f"report_{name}", df)
-        ordered = staged.orderBy(*order)
+        ordered = df.orderBy(*order)
         if name == "6_contract_timeline":
             ordered = ordered.select("run_id", *TIMELINE_REPORT_COLUMNS)
         _write(ordered, f"{out_dir}/{name}", fmt)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewchain.operators import contracts, fulfilment, ledgers, mix, replies, scorecards
 from brewchain.operators import normalize as nz
@@ -104,7 +105,9 @@ class Stages:
 
     @cached_property
     def terminations(self) -> DataFrame:
-        return self._stage("terminations", contracts.contract_terminations(self.events, self.inferred))
+        # only endings need a round, so no other event is dated
+        endings = self.events.where(F.upper("action").isin("BROKEN", "MUTUALLY_CANCELLED"))
+        return self._stage("terminations", contracts.contract_terminations(endings, contracts.infer_event_round(endings, self.starts)))
 
     @cached_property
     def schedule(self) -> DataFrame:

@@ -148,7 +148,9 @@ def test_dialogue_outcome(spark, folder):
 
 def test_allocation_conserves_units(spark, folder):
     rows = q.allocate_stock(spark, folder).collect()
+    ended = {(3, "fixed")}  # Wholesale breaks its contract in round 3
     for r in rows:
-        assert r["delivered"] + r["shortfall"] == pytest.approx(r["qty"]) or r["order_type"] in ("fixed", "flexible")
+        expected = 0 if (r["round"], r["order_type"]) in ended else r["qty"]
+        assert r["delivered"] + r["shortfall"] == pytest.approx(expected), r
     short = [r for r in rows if r["round"] == 2 and r["seller"] == "Wholesale" and r["order_type"] == "fixed"]
     assert short[0]["delivered"] == 150 and short[0]["shortfall"] == 50
