@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewchain.operators import comparisons, contracts, finance, fulfilment, ledgers, mix, replies, scorecards, studies, tokens
+from brewchain.operators import comparisons, contracts, finance, fulfilment, ledgers, mix, replies, scorecards, slumps, studies, tokens
 from brewchain.operators import normalize as nz
 from brewchain.plans import jobs
 from brewchain.plans.stages import Stages
@@ -311,6 +311,11 @@ def negotiation_results(spark: SparkSession, base: str) -> DataFrame:
     return studies.negotiation_results(s.tables.dialogue_log, s.created)
 
 
+def slump_recovery(spark: SparkSession, base: str) -> DataFrame:
+    s = _s(spark, base)
+    return slumps.slump_recovery(s.demand, finance.money_delta(s.states, s.demand, s.p))
+
+
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     s = _s(spark, base)
     return comparisons.compare_models(s.settings, s.scores)
