@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brewchain.functions.scan import position, prefix_sum, previous_row, running_max
+from brewchain.functions.scan import position, prefix_sum, prefix_sums, previous_row, running_max
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,18 @@ def test_prefix_sum_matches_window(rows, width):
     assert sorted(got.select("run_id", "round", "s", "mn", "mx").collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("width", [1, 3, 1024])
+def test_several_sums_and_earlier_minimum(rows, width):
+    w = Window.partitionBy("run_id").orderBy("round")
+    x, y = F.coalesce("x", F.lit(0.0)), F.col("round").cast("double")
+    expected = rows.select("run_id", "round", F.sum(x).over(w).alias("s"), F.sum(y).over(w).alias("t"))
+    got = prefix_sums(rows, ["run_id"], "round", {"s": F.col("x"), "t": F.col("round")}, width)
+    assert sorted(got.select("run_id", "round", "s", "t").collect()) == sorted(expected.collect())
+    before = expected.select("run_id", "round", F.min("s").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("b"))
+    got = prefix_sum(rows, ["run_id"], "round", F.col("x"), "s", earlier_min="b", width=width)
+    assert set(got.select("run_id", "round", "b").collect()) == set(before.collect())
+
+
 @pytest.mark.parametrize("width", [1, 4, 1024])
 def test_previous_row_and_position_match_window(rows, width):
     w = Window.partitionBy("run_id").orderBy("round")
