@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from brewchain.sources.work import WorkTables
 
-BLOCKS = 256  # of a source
+BLOCKS = 256  # of a source, at least
+BLOCK_ROWS = 4096  # of the largest source's blocks, about
 STEPS = 5  # bisection steps that one job over the sources takes
 JOBS = 6
 MAX_PASSES = 1_000
+MAX_EXPONENT = 64.0
+_BLANKS = " \t\n\x0b\f\r"
 
 
 def mix_sources(
@@ -33,18 +36,24 @@ def mix_sources(
     white space. A budget is met up to one block of each source. ``mix_pass`` counts from 0;
     sorting by ``mix_rank`` gives the mixed order. Null sources form one source. Null and blank texts have
     no tokens and stay in each pass of their block. An empty table gives an empty result.
+
+    No source is passed over more than ``MAX_PASSES`` times, so one that is tiny beside its weight falls
+    short of it. A target entropy that no exponent up to ``MAX_EXPONENT`` meets is met as nearly as possible.
     """
     work = WorkTables(docs.sparkSession, "mixing")
-    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS)).cast("int")
-    words = F.when(F.trim(text_col) == "", 0).otherwise(F.size(F.split(F.trim(text_col), r"\s+")))
+    largest = docs.groupBy(source_col).count().agg(F.max("count")).first()[0] or 0
+    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(max(BLOCKS, -(-largest // BLOCK_ROWS)))).cast("int")
+    text = F.trim(F.col(text_col), F.lit(_BLANKS))
+    words = F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+")))
     blocks = work.save(
         "blocks",
         docs.select(F.col(source_col).alias("source"), block.alias("block"), F.coalesce(words, F.lit(0)).alias("tokens")).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")),
     )
     plan = block_passes(blocks, source_weights(blocks, max_passes, target_entropy), budget, seed)
-    plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "ranks")
-    joined = docs.withColumn("_at", block).join(plan, F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")))
-    return joined.select(*(docs[c] for c in docs.columns), F.posexplode("ranks").alias("mix_pass", "mix_rank"))
+    # a table's own columns travel in one, so that none of their names can clash with the plan's
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("row_source"), block.alias("row_block"))
+    joined = rows.join(plan, F.col("row_source").eqNullSafe(F.col("source")) & (F.col("row_block") == F.col("block")))
+    return joined.select("row", F.posexplode("ranks").alias("mix_pass", "mix_rank")).select("row.*", "mix_pass", "mix_rank")
 
 
 def source_weights(blocks: DataFrame, max_passes: float, target_entropy: float | None) -> DataFrame:
@@ -59,38 +68,40 @@ def source_weights(blocks: DataFrame, max_passes: float, target_entropy: float |
 
 
 def find_exponent(shares: DataFrame, max_passes: float, target_entropy: float | None) -> float:
-    """Bisect the exponent between 0 and 1.
+    """Bisect the exponent, between 0 and 1 for a repetition limit.
 
     Both the entropy and the number of passes fall as it rises. Each job tries all exponents that the
     next ``STEPS`` halvings could reach, so the sources are read ``JOBS`` times, and only a few numbers
     come back.
     """
+
+    def measure(exponents: list[float]) -> dict:
+        raised = shares.select("share", F.explode(F.array(*map(F.lit, exponents))).alias("exponent")).withColumn("w", F.pow("share", "exponent"))
+        passes = F.col("w") / F.col("share")
+        rows = raised.groupBy("exponent").agg(F.sum("w").alias("norm"), F.sum(F.col("w") * F.log2("w")).alias("wlogw"), F.max(passes).alias("most"), F.min(passes).alias("least"))
+        return {r["exponent"]: r for r in rows.collect()}  # a row for each exponent tried
+
+    def too_even(r) -> bool:
+        if target_entropy is None:
+            return r["most"] / r["least"] > max_passes
+        return math.log2(r["norm"]) - r["wlogw"] / r["norm"] > target_entropy
+
     low, high = 0.0, 1.0
+    if target_entropy is not None:  # entropies below the corpus's own need exponents above 1
+        larger = measure([2.0**k for k in range(int(math.log2(MAX_EXPONENT)) + 1)])
+        while high < MAX_EXPONENT and larger and too_even(larger[high]):
+            low, high = high, 2 * high
     for _ in range(JOBS):
         width = (high - low) / 2**STEPS
-        tried = F.explode(F.array(*(F.lit(low + width * k) for k in range(2**STEPS + 1))))
-        raised = shares.select("share", tried.alias("exponent")).withColumn("w", F.pow("share", "exponent"))
-        found = {
-            r["exponent"]: r
-            for r in raised.groupBy("exponent")
-            .agg(F.sum("w").alias("norm"), F.sum(F.col("w") * F.log2("w")).alias("wlogw"), F.max(F.col("w") / F.col("share")).alias("most"), F.min(F.col("w") / F.col("share")).alias("least"))
-            .collect()
-        }
+        found = measure([low + width * k for k in range(2**STEPS + 1)])
         if not found:
             return 1.0
-
-        def too_even(exponent: float) -> bool:
-            r = found[exponent]
-            if target_entropy is None:
-                return r["most"] / r["least"] > max_passes
-            return math.log2(r["norm"]) - r["wlogw"] / r["norm"] > target_entropy
-
-        if not too_even(low):
+        if not too_even(found[low]):
             return low
         first, last = 0, 2**STEPS
         for _ in range(STEPS):
             middle = (first + last) // 2
-            first, last = (middle, last) if too_even(low + width * middle) else (first, middle)
+            first, last = (middle, last) if too_even(found[low + width * middle]) else (first, middle)
         low, high = low + width * first, low + width * last
     return high
 
