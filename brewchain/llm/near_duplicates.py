@@ -4,14 +4,17 @@ A document's sketch holds the ``k`` smallest hashes of its shingle set, all from
 Inverted lists of the retained values propose pairs, the sketch of a pair's union estimates its
 Jaccard similarity, and the full sets confirm it. Linked documents form groups (connected components).
 
+The lists are kept for neighbours: two values that follow each other in a sketch. Unrelated documents of a
+large corpus share single shingles by chance, but hardly ever two that are neighbours in both sketches.
+
 How it stays linear in the input:
 
 - Documents with equal sets become one representative before anything is compared.
-- Two similar documents share most of their retained values (``_least_shared``). A document that has
-  fewer values in common with all others drops out at once. The rest get a larger sketch and are
-  listed only under their rarest values, so a passage that many documents share lists none of them.
+- Two similar documents share many neighbours (``_least_shared``). A document that has fewer in common
+  with all others drops out at once. The rest get a larger sketch and are listed only under their rarest
+  neighbours, so a passage that many documents share lists none of them.
 - Shingles that only one document has can't be shared. Counted over the full sets, they bound what a
-  pair has in common. So does the place of a list's value among a document's values, rarest first: a pair
+  pair has in common. So does the place of a list's neighbours among a document's, rarest first: a pair
   shares none before the first that it shares. This rules out copies of one text with different edits.
 - A list first compares its members with one of them, the hub: the one with the fewest values of its
   own, from which the others tend to be copied. That joins a large group of copies with as many
@@ -33,6 +36,7 @@ from brewchain.sources.work import WorkTables
 
 HUB_ROUNDS = 2
 WIDE = 4  # the second sketch's size, in first sketches
+NEIGHBOURS_FROM = 0.75  # threshold below which similar sets may share no neighbours, so single values are listed
 SALTS = 32  # tasks that the documents of one set of copies are dealt to
 
 
@@ -115,19 +119,34 @@ def _full_sets(words: int):
 
 
 def _least_shared(size: Column, threshold: float, k: int) -> Column:
-    """Retained values that two similar documents share at least, given the size of one's sketch.
+    """Entries (``_entries``) that two similar documents share at least, given the size of one's sketch.
 
     Sets that are retained whole share ``threshold`` times either's size. In larger ones each value is
     shared with that probability or more: six standard deviations below the mean leave a chance under
-    1e-7 of missing a pair.
+    1e-7 of missing a pair. A value that only one of two sets has parts at most one pair of neighbours that
+    the other has, so of ``c`` common values at least ``c - 1`` less the number of such values are neighbours in both.
     """
-    whole = F.ceil(size * threshold - 1e-9)
-    return F.greatest(F.lit(1), F.when(size < k * threshold, whole).otherwise(F.floor(size * threshold - 6 * F.sqrt(size * threshold * (1 - threshold))))).cast("int")
+    t = threshold
+    if t < NEIGHBOURS_FROM:
+        whole, mean, variance = size * t, size * t, size * t * (1 - t)
+    else:
+        whole, mean, variance = size * (2 * t - 1) - 1, (size - 1) * t**2, size * t**2 * (1 - t) * (1 + 3 * t)
+    return F.greatest(F.lit(1), F.when(size < k * t, F.ceil(whole - 1e-9)).otherwise(F.floor(mean - 6 * F.sqrt(variance)))).cast("int")
+
+
+def _entries(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Rows (rep, size, value): what a sketch is listed under, a hash for each two neighbouring values."""
+    size = F.size("sketch").alias("size")
+    if threshold < NEIGHBOURS_FROM:
+        return sketches.select("rep", size, F.explode("sketch").alias("value"))
+    following = F.slice("sketch", F.lit(2), F.size("sketch"))
+    both = sketches.select("rep", size, F.explode(F.arrays_zip(F.col("sketch").alias("a"), following.alias("b"))).alias("two"))
+    return both.where("two.b is not null").select("rep", "size", F.xxhash64("two.a", "two.b").alias("value"))
 
 
 def _shared_values(sketches: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Rows (rep, size, shared, least): the retained values that other documents have too, rarest first."""
-    values = sketches.select("rep", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    """Rows (rep, size, shared, least): the entries that other documents have too, rarest first."""
+    values = _entries(sketches, threshold)
     frequent = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
         values.join(frequent, "value")
@@ -148,11 +167,11 @@ def _inverted_lists(sketches: DataFrame, unique: DataFrame, threshold: float, k:
     """Rows (value, rep, n, own, most, rest): each document under its rarest shared values.
 
     ``own`` is the share of its ``n`` shingles that no other document has, ``most`` how many it can have
-    in common with another. ``rest`` is how many retained values it can have in common with a document
+    in common with another. ``rest`` is how many entries it can have in common with a document
     with which it shares none that is rarer than ``value``.
 
-    Sketches with ``c`` values in common also have one in common outside the ``c - 1`` most frequent
-    shared values of either.
+    Sketches with ``c`` entries in common also have one in common outside the ``c - 1`` most frequent
+    shared entries of either.
     """
     own = F.coalesce("own", F.lit(0))
     return (
@@ -171,17 +190,16 @@ def _inverted_lists(sketches: DataFrame, unique: DataFrame, threshold: float, k:
 
 
 def _may_link(threshold: float, k: int, a: str, b: str) -> Column:
-    """Whether two documents of one list can be similar enough, if its value is the rarest that both retain.
+    """Whether two documents of one list can be similar enough, if its value is the rarest that both have.
 
-    Similar sets have ``common`` shingles in common. Of the larger one's retained values the same share is,
-    which is exact for sets that are retained whole; in others, six standard deviations less pass. A pair
-    that this rules out in one list can still pass in the list of a rarer value.
+    Similar sets have ``common`` shingles in common. A pair that this rules out in one list can still pass in
+    the list of a rarer value.
     """
-    larger = F.greatest(f"{a}.n", f"{b}.n")
-    common = threshold / (1 + threshold) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
-    share = F.least(common / larger, F.lit(1.0))
-    retained = F.when(larger <= k, common).otherwise(k * share - 6 * F.sqrt(k * share * (1 - share)))
-    return (F.least(f"{a}.most", f"{b}.most") >= common - 1e-6) & (F.least(f"{a}.rest", f"{b}.rest") >= retained - 1e-6)
+    n = F.col(f"{a}.n") + F.col(f"{b}.n")
+    common = threshold / (1 + threshold) * n
+    whole = common if threshold < NEIGHBOURS_FROM else 3 * common - 1 - n
+    entries = F.when(F.greatest(f"{a}.n", f"{b}.n") <= k, whole).otherwise(_least_shared(F.lit(k), threshold, k))
+    return (F.least(f"{a}.most", f"{b}.most") >= common - 1e-6) & (F.least(f"{a}.rest", f"{b}.rest") >= entries - 1e-6)
 
 
 def _hub_pairs(lists: DataFrame, labels: DataFrame, threshold: float, k: int, step: int) -> DataFrame:
