@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,19 +13,13 @@ import pyarrow.compute as pc
 from brewchain.llm.text_arrays import text_slices
 
 SLICE_BYTES = 8_000_000
-KNOWN = 500_000  # words that a Python worker remembers; it starts afresh beyond
+KNOWN = 200_000  # words that a task remembers, about 40 MB; it starts afresh beyond
 LONGEST = 64  # characters of a word that is remembered
 TOGETHER = 200  # new words encoded in one call
 _LETTER, _STOP = (np.isin(np.arange(256), list(x)) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b".,;:!?"))
 _UNICODE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
-@lru_cache(maxsize=2)
-def token_encoder(tokenizer_file: str) -> TokenEncoder:
-    """The encoder of a file; tasks that run in the same Python worker share it and the words it knows."""
-    return TokenEncoder(tokenizer_file)
-
-
 class TokenEncoder:
     """Encodes texts with a ``tokenizers`` file as the library does, without added special tokens.
 

@@ -1,8 +1,8 @@
 """Text quality by a character n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 The model learns from all trusted documents. Its counts are aggregated and joined as Spark tables,
-sharded by n-gram, and so is the model: no task holds it as a whole. Texts are scored in chunks; each
-chunk's distinct n-grams are joined to the model, and the chunk gets back what they found. Documents
+sharded by n-gram, and so is the model: no task holds it as a whole. Texts are compressed and scored in
+chunks; each chunk's distinct n-grams are joined to the model, and the chunk gets back what they found. Documents
 whose perplexity is above what trusted documents of their language reach are rejected, and so are those
 that repeat words more than trusted ones do, which a language model finds easy.
 """
@@ -14,15 +14,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewchain.llm.id_joins import copied_if_small
 from brewchain.llm.text_arrays import characters, text_slices, word_hashes
 from brewchain.sources.work import WorkTables
 
 ORDER = 5
-BITS = 12  # of a character in an n-gram's key
-CHUNK_BYTES = 16_000_000  # of text that is scored together
+BITS = 12  # of a symbol in an n-gram's key
+SINGLE = 1536  # characters from here on are two symbols, so that all symbols fit into ``BITS``
+LOW_BITS = 10  # of a character in the second of two symbols
+CHUNK_BYTES = 64_000_000  # of text that is scored together
+PACK_BYTES = 4_000_000  # of text that is compressed together
 SLACK = {"bits": 0.2, "repeated": 0.2}
 SCATTER = 4.0  # bits, over the square root of a text's characters
 
@@ -42,11 +47,12 @@ def score_quality(
     """
     work = WorkTables(docs.sparkSession, "text-quality")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    known = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
+    known = copied_if_small(work.save("trusted", trusted.select(F.col(id_col).alias("id")).dropna().distinct()))
     held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(5)) == 0
-    model = fit_kneser_ney(source.join(known.where(~held_out), "id", "left_semi").select("text"), work)
+    model = fit_kneser_ney(source.where(~held_out).join(known, "id", "left_semi").select("text"), work)
     scores = work.save("scores", text_bits(source, model))
-    test = scores.join(known.where(held_out), "id", "left_semi").where("bits is not null")
+    work.drop("model")
+    test = scores.where(held_out & F.col("bits").isNotNull()).join(known, "id", "left_semi")
     at = lambda c: F.percentile_approx(c, quantile, 10_000)
     limits = test.groupBy("lang").agg(*(at(c).alias(f"most_{c}") for c in SLACK)).where("lang is not null")
     overall = test.agg(*(at(c).alias(f"any_{c}") for c in SLACK)).first()
@@ -61,41 +67,61 @@ def text_bits(source: DataFrame, model: DataFrame) -> DataFrame:
     ``bits`` is the mean of minus log2 of the text's character probabilities, null for blank texts.
     """
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
-    # both uses take the same columns, so that Spark moves the texts once
-    chunks = source.select(chunk.alias("chunk"), "id", "lang", F.char_length("text").alias("n_chars"), "text").groupBy("chunk")
+    texts = source.select("id", "lang", F.char_length("text").alias("n_chars"), "text")
+    # both uses take the same rows, so that Spark moves the texts once
+    chunks = texts.mapInArrow(_packer(size // CHUNK_BYTES + 1), "chunk int, pack binary").groupBy("chunk")
     found = chunks.applyInArrow(_asked, "chunk int, gram long").join(model, "gram").select("chunk", "gram", "p", "left")
     kind = source.schema["id"].dataType.simpleString()
     return chunks.cogroup(found.groupBy("chunk")).applyInArrow(_score, f"id {kind}, lang string, n_chars int, bits double, repeated double")
 
 
-def _asked(texts: pa.Table) -> pa.Table:
+def _packer(chunks: int):
+    """Compresses rows in packs. A partition's rows all go to one chunk, so a repeated task deals them out alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() % chunks
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        for batch in batches:
+            for start, stop, _, _ in text_slices(batch["text"], PACK_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                    writer.write_batch(batch.slice(start, stop - start))
+                yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "pack"])
+
+    return run
+
+
+def _unpacked(packs: pa.Table) -> Iterator[pa.RecordBatch]:
+    for pack in packs["pack"]:
+        yield from pa.ipc.open_stream(pack.as_buffer())
+
+
+def _asked(packs: pa.Table) -> pa.Table:
     """The n-grams of all orders, and their contexts, that a chunk's texts can need."""
     grams = np.empty(0, np.uint64)
-    for batch in texts.to_batches():
+    for batch in _unpacked(packs):
         for _, _, data, offsets in text_slices(batch["text"]):
-            grams = np.union1d(grams, _keys(data, offsets)[0])
+            grams = np.union1d(grams, np.unique(_keys(data, offsets)[0]))
     named = [_named(grams, ORDER)]
     grams = np.concatenate((grams, grams >> np.uint64(BITS)))
     for order in range(ORDER - 1, -1, -1):
         grams = np.unique(grams & np.uint64((1 << BITS * order) - 1))
         named.append(_named(grams, order))
     grams = np.concatenate(named).view(np.int64)
-    return pa.table({"chunk": pa.array(np.full(len(grams), texts["chunk"][0].as_py(), np.int32)), "gram": pa.array(grams)})
+    return pa.table({"chunk": pa.array(np.full(len(grams), packs["chunk"][0].as_py(), np.int32)), "gram": pa.array(grams)})
 
 
-def _score(texts: pa.Table, found: pa.Table) -> pa.Table:
+def _score(packs: pa.Table, found: pa.Table) -> pa.Table:
     order = np.argsort(found["gram"].to_numpy())
     # the last entry stands for all n-grams beyond the others
     model = [np.append(found[c].to_numpy()[order], end) for c, end in (("gram", np.iinfo(np.int64).max), ("p", np.nan), ("left", np.nan))]
     model[0] = model[0].astype(np.int64).view(np.uint64)
-    bits, repeated = [np.empty(0)], [np.empty(0)]
-    for batch in texts.to_batches():
-        for _, _, data, offsets in text_slices(batch["text"]):
-            bits.append(bits_per_character(model, data, offsets))
-            repeated.append(repeated_words(data, offsets))
-    scored = texts.select(["id", "lang", "n_chars"])
-    return scored.append_column("bits", pa.array(np.concatenate(bits), from_pandas=True)).append_column("repeated", pa.array(np.concatenate(repeated)))
+    scored = []
+    for batch in _unpacked(packs):
+        parts = [(bits_per_character(model, data, offsets), repeated_words(data, offsets)) for _, _, data, offsets in text_slices(batch["text"])]
+        bits, repeated = (np.concatenate(column) for column in zip(*parts, strict=True))
+        scored.append(pa.table([batch["id"], batch["lang"], batch["n_chars"], pa.array(bits, from_pandas=True), pa.array(repeated)], ["id", "lang", "n_chars", "bits", "repeated"]))
+    return pa.concat_tables(scored)
 
 
 def _named(grams: np.ndarray, order: int) -> np.ndarray:
@@ -103,14 +129,28 @@ def _named(grams: np.ndarray, order: int) -> np.ndarray:
     return grams | np.uint64(order << BITS * ORDER)
 
 
-def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each character with the ``ORDER - 1`` before it, and the rows' offsets in characters."""
+def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' characters as numbers of ``BITS`` bits, one or two each, and the rows' offsets among them."""
     points, rows = characters(data, offsets)
+    wide = points >= SINGLE
+    if not wide.any():
+        return points, rows
+    ends = np.concatenate(([0], np.cumsum(1 + wide)))
+    symbols = np.repeat(points, 1 + wide)
+    second = ends[1:][wide] - 1
+    symbols[second - 1] = SINGLE + (1 << LOW_BITS) + (points[wide] >> LOW_BITS)
+    symbols[second] = SINGLE + (points[wide] & ((1 << LOW_BITS) - 1))
+    return symbols, ends[rows]
+
+
+def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each symbol with the ``ORDER - 1`` before it, and the rows' offsets in symbols."""
+    symbols, rows = _symbols(data, offsets)
     gap = ORDER - 1
-    codes = np.zeros(len(points) + gap * len(rows), np.uint64)
-    places = np.arange(len(points)) + gap * np.repeat(np.arange(1, len(rows)), np.diff(rows))
-    codes[places] = np.where(points < 1 << BITS, points, (1 << BITS - 1) + points % (1 << BITS - 1))
-    keys = np.zeros(len(points), np.uint64)
+    codes = np.zeros(len(symbols) + gap * len(rows), np.uint64)
+    places = np.arange(len(symbols)) + gap * np.repeat(np.arange(1, len(rows)), np.diff(rows))
+    codes[places] = symbols
+    keys = np.zeros(len(symbols), np.uint64)
     for k in range(gap, -1, -1):
         keys = (keys << np.uint64(BITS)) | codes[places - k]
     return keys, rows
@@ -148,7 +188,9 @@ def fit_kneser_ney(texts: DataFrame, work: WorkTables) -> DataFrame:
         below = work.save(f"probabilities_{order}", table.select("gram", "n", ((F.col("n") - F.col("d")) / F.col("total") + F.col("left") * lower).alias("p")))
         entries.append(below.select(_name("gram", order), _bits("p"), F.lit(None).cast("float").alias("left")))
         entries.append(contexts.select(_name("context", order - 1), F.lit(None).cast("float").alias("p"), _bits("left")))
-    return work.save("model", reduce(DataFrame.union, entries).groupBy("gram").agg(F.max("p").alias("p"), F.max("left").alias("left")))
+    model = work.save("model", reduce(DataFrame.union, entries).groupBy("gram").agg(F.max("p").alias("p"), F.max("left").alias("left")))
+    work.drop("counts", *(f"grams_{order}" for order in range(1, ORDER)), *(f"probabilities_{order}" for order in range(1, ORDER + 1)))
+    return model
 
 
 def _name(column: str, order: int) -> Column:
@@ -206,6 +248,8 @@ def _places(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def bits_per_character(model: list[np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The mean of minus log2 of each row's character probabilities; NaN for blank rows.
 
+    The probability of a character of two symbols is the product of theirs.
+
     ``model`` holds sorted names of n-grams, and ``p`` and ``left`` of each.
     """
     keys, rows = _keys(data, offsets)
@@ -215,7 +259,8 @@ def bits_per_character(model: list[np.ndarray], data: np.ndarray, offsets: np.nd
     out = np.full(len(rows) - 1, np.nan)
     full = np.flatnonzero(np.diff(rows) > 0)
     if len(full):
-        out[full] = np.add.reduceat(bits, rows[full], dtype=np.float64) / np.diff(rows)[full]
+        n_chars = np.add.reduceat((data & 0xC0) != 0x80, offsets[full], dtype=np.int64)
+        out[full] = np.add.reduceat(bits, rows[full], dtype=np.float64) / n_chars
     out[~words] = np.nan
     return out
 

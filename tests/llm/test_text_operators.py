@@ -82,6 +82,20 @@ def test_near_duplicates_link_texts_with_their_tail_cut_off(spark):
     assert {r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2} == set()
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 0.8, 0.9])
+def test_near_duplicates_of_all_sizes_are_linked(spark, threshold):
+    draw, made = random.Random(7), []
+    for n in range(2, 60):  # distinct words; the copy lacks or replaces as many as it may
+        base = [f"w{n}x{k}" for k in range(n)]
+        cut, swapped = int(n * (1 - threshold) + 1e-9), int(n * (1 - threshold) / (1 + threshold) + 1e-9)
+        other = list(base)
+        for k in draw.sample(range(n), swapped):
+            other[k] += "y"
+        made += [(10 * n, " ".join(base)), (10 * n + 1, " ".join(draw.sample(base, n - cut))), (10 * n + 2, " ".join(other))]
+    found = near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), words=1, threshold=threshold).collect()
+    assert {r.doc_id for r in found if r.component_id != r.doc_id // 10 * 10} == set()
+
+
 def test_token_counts_equal_the_library(docs, rows, nothing):
     import sentencepiece
 
@@ -195,6 +209,7 @@ def test_text_bits_equal_a_plain_model(spark, monkeypatch):
         return own + (cut / total if total else 1) * probability(gram[1:])
 
     monkeypatch.setattr(text_quality, "CHUNK_BYTES", 30_000)
+    monkeypatch.setattr(text_quality, "PACK_BYTES", 2_000)
     table = spark.createDataFrame(made, "id long, text string, lang string")
     model = text_quality.fit_kneser_ney(table.where("id < 300").select("text"), WorkTables(spark, "model-test"))
     found = {r.id: r.bits for r in text_quality.text_bits(table, model).collect()}
@@ -202,6 +217,23 @@ def test_text_bits_equal_a_plain_model(spark, monkeypatch):
     assert found == pytest.approx(expected, abs=1e-4)
 
 
+def test_all_characters_have_symbols_of_their_own():
+    texts = ["".join(map(chr, range(a, a + 1000))) for a in (1, 1000, 0x4E00, 0x20000, 0x10FC00)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.concatenate(([0], np.cumsum([len(t.encode()) for t in texts])))
+    symbols, rows = text_quality._symbols(data, offsets)
+    first = text_quality.SINGLE + (1 << text_quality.LOW_BITS)
+    found, high = [[] for _ in texts], None
+    for row, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
+        for symbol in symbols[a:b].tolist():
+            if symbol >= first:
+                high = symbol - first
+            else:
+                found[row].append(chr(symbol if high is None else (high << text_quality.LOW_BITS) + symbol - text_quality.SINGLE))
+                high = None
+    assert ["".join(t) for t in found] == texts and symbols.max() < 1 << text_quality.BITS
+
+
 def test_mixing_loses_nothing_and_keeps_its_limit(spark, nothing):
     made = [(k, "w " * 10, None if k % 50 == 0 else "big" if k % 10 else "small") for k in range(4000)] + [(5000, None, "empty"), (5000, None, "empty")]
     table = spark.createDataFrame(made, "doc_id long, text string, source string")
