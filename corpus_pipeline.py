@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewchain.llm.id_joins import copied_if_small
 from brewchain.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from brewchain.llm.near_duplicates import near_duplicates
 from brewchain.llm.packing import pack_documents
@@ -25,9 +26,9 @@ END_ID = 2
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids. They are written first, so that Spark knows how few they are and leaves the texts in place."""
+    """``docs`` without the rejected ids, which are written first; while they are few, the texts stay in place."""
     ids = WorkTables(docs.sparkSession, "rejected").save("ids", rejected.select(F.col("doc_id").alias("_rejected")).distinct())
-    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return docs.join(copied_if_small(ids), F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Evens out the sources: all documents stay, and those of small sources come up to twice."""
-    return mix_sources(docs, max_passes=MOST_PASSES).select(*docs.columns)
+    """Evens out the sources: all documents stay, in mixed order, and those of small sources come up to twice."""
+    return mix_sources(docs, max_passes=MOST_PASSES).sort("mix_rank").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
