@@ -101,11 +101,11 @@ def _asked(packs: pa.Table) -> pa.Table:
     grams = np.empty(0, np.uint64)
     for batch in _unpacked(packs):
         for _, _, data, offsets in text_slices(batch["text"]):
-            grams = np.union1d(grams, np.unique(_keys(data, offsets)[0]))
+            grams = _distinct(np.concatenate((grams, _distinct(_keys(data, offsets)[0]))))
     named = [_named(grams, ORDER)]
     grams = np.concatenate((grams, grams >> np.uint64(BITS)))
     for order in range(ORDER - 1, -1, -1):
-        grams = np.unique(grams & np.uint64((1 << BITS * order) - 1))
+        grams = _distinct(grams & np.uint64((1 << BITS * order) - 1))
         named.append(_named(grams, order))
     grams = np.concatenate(named).view(np.int64)
     return pa.table({"chunk": pa.array(np.full(len(grams), packs["chunk"][0].as_py(), np.int32)), "gram": pa.array(grams)})
@@ -124,6 +124,12 @@ def _score(packs: pa.Table, found: pa.Table) -> pa.Table:
     return pa.concat_tables(scored)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct keys; for millions of numbers, several times faster than ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
 def _named(grams: np.ndarray, order: int) -> np.ndarray:
     """The n-grams of one order as the model's table names them."""
     return grams | np.uint64(order << BITS * ORDER)
@@ -253,7 +259,7 @@ def bits_per_character(model: list[np.ndarray], data: np.ndarray, offsets: np.nd
     ``model`` holds sorted names of n-grams, and ``p`` and ``left`` of each.
     """
     keys, rows = _keys(data, offsets)
-    distinct = np.unique(keys)
+    distinct = _distinct(keys)
     bits = _gram_bits(model, distinct)[_places(distinct, keys)]
     words = np.diff(word_hashes(data, offsets)[1]) > 0
     out = np.full(len(rows) - 1, np.nan)
