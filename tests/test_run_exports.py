@@ -10,7 +10,7 @@ import pytest
 
 from brewchain.operators import tokens
 from brewchain.plans import jobs
-from brewchain.sources import run_store
+from brewchain.sources import documents, run_store
 from brewchain.sources.documents import read_documents, tables_from_documents
 from brewchain.sources.long_documents import read_long_document, write_long_document
 from brewchain.sources.tables import LogTables, read_table
@@ -143,3 +143,14 @@ def test_a_run_without_elements(spark, tmp_path):
     write_long_document(LogTables(**{name: read_table(spark, folder, name) for name in SECTIONS}), str(tmp_path / "pieces"), 'odd "name"')
     name, tables = read_long_document(spark, str(tmp_path / "pieces"), WorkTables(spark, "long"))
     assert name == 'odd "name"' and all(not rows for rows in contents(tables).values())
+
+
+def test_a_run_is_written_without_holding_its_document(spark, tmp_path):
+    lines = write(tmp_path / "lines.json", run("a", 9), run("b", 0, models_used={}), run('c "\n', 2))
+    tables = tables_from_documents(read_documents(spark, lines))
+    counts = jobs.export_runs_json(spark, tables, str(tmp_path / "out"))
+    assert {r["run_id"]: tuple(r)[1:] for r in counts.collect()} == {"a": (9, 9, 9, 0, 9, 1), 'c "\n': (2, 2, 2, 0, 2, 1)}
+    written = [json.loads(line) for file in (tmp_path / "out" / "documents").glob("part-*") for line in file.read_text().splitlines()]
+    assert {d["run_id"]: [t["round"] for t in d["transactions"]] for d in written} == {"a": list(range(1, 10)), 'c "\n': [1, 2]}
+    # every row is an element or less
+    assert documents.document_parts(tables).selectExpr("max(length(text))").first()[0] < 300
