@@ -10,7 +10,7 @@ from brewchain.plans.stages import Stages
 def test_quantiles_within_rank_error(spark, data_dir):
     s = Stages.from_folder(spark, f"{data_dir}/sf0.01")
     got = {(r["role"], r["api_type"], r["model"]): r for r in scorecards.final_value_quantiles(s.settings, s.scores).collect()}
-    pairs = scorecards._role_pairs(s.settings, s.scores).filter("total_value IS NOT NULL")
+    pairs = scorecards.role_pairs(s.settings, s.scores).filter("total_value IS NOT NULL")
     values = defaultdict(list)
     for r in pairs.select("role", "api_type", "model", "total_value").collect():
         values[(r["role"], r["api_type"], r["model"])].append(r["total_value"])
