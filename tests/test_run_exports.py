@@ -150,14 +150,16 @@ def test_long_lines_are_read_in_blocks(spark, tmp_path, tiny_blocks):
     older["contracts_log"] = [{"action": "CREATED", "contract": {"contract_id": "},"}}]
     documents = [run("a", 9, contracts=[1], contracts_log=[{"action": "no"}]), older, run("},{", 1), {"run_id": "none"}]
     lines = write(tmp_path / "lines.json", *documents)
-    found = {(r["run_id"], r["section"]): r["elements"] for r in jobs.read_run_documents(spark, lines).collect()}
+    sizes, tables = jobs.read_run_documents(spark, lines), tables_from_documents(read_documents(spark, lines))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")  # the blocks are read; tables needn't be in as many tasks
+    found = {(r["run_id"], r["section"]): r["elements"] for r in sizes.collect()}
     names = ("transactions", "dialogues", "round_states", "contracts", "market_demand")
     older["contracts"] = older["contracts_log"]
     assert found == {(d.get("run_id", f"file:{lines[0]}"), name): len(d.get(name, [])) for d in documents for name in names}
-    tables = tables_from_documents(read_documents(spark, lines))
     assert [r["contract_id"] for r in tables.contract_log.where("action = 'CREATED'").collect()] == ["},"]
     assert sorted(r["seq"] for r in tables.trade_log.where("run_id = 'a' and round = seq").collect()) == list(range(1, 10))
     assert tables.run_models.count() == 3
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
     for cut in (1, 2, 3, 30, 300):
         with pytest.raises(Exception, match="MALFORMED"):
             jobs.read_run_documents(spark, write(tmp_path / "cut.json", *documents[:2], cut=-cut)).collect()
