@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewchain.operators import normalize as nz
 from brewchain.operators import scorecards
 from brewchain.params import DEFAULT_PARAMS, GameParams
-from brewchain.streaming.states import CallStretches, SnapshotRounds
+from brewchain.streaming.states import CallStretches, SnapshotRounds, bucket
 
 
 def token_totals(calls: DataFrame) -> DataFrame:
@@ -71,15 +71,15 @@ def start_round_monitor_stream(
 ) -> StreamingQuery:
     """Per-round company metrics and bankruptcy alerts as snapshots arrive.
 
-    The state holds each company's snapshots in blocks of rounds, so a batch reads and computes only what
-    its own snapshots touch: their rounds, and the round after each, whose changes depend on them. A late
+    The state holds the companies' snapshots in buckets of companies and blocks of rounds, so a batch reads only the
+    blocks that its own snapshots touch, and computes their rounds and the round after each, whose changes depend on them. A late
     snapshot is placed by its round, a later repeat of a round replaces the earlier one. Every batch writes
     the metrics it changed under ``out_dir/batch=<id>``, and those of arrived snapshots with money below
     zero under ``alerts_dir/batch=<id>``. Read the current metrics with ``current_round_metrics``.
     """
     rows = nz.normalize_round_states(snapshots).where("round is not null")
-    rows = rows.select("run_id", "company", "round", "seq", "money", "inventory", F.coalesce("backlog_units", F.lit(0.0)).alias("backlog"))
-    changed = rows.groupBy("run_id", "company").transformWithStateInPandas(SnapshotRounds(), SnapshotRounds.OUTPUT, "update", "none")
+    rows = rows.select(bucket("run_id", "company"), "run_id", "company", "round", "seq", "money", "inventory", F.coalesce("backlog_units", F.lit(0.0)).alias("backlog"))
+    changed = rows.groupBy("bucket").transformWithStateInPandas(SnapshotRounds(), SnapshotRounds.OUTPUT, "update", "none")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         endings = ("ending_money", "ending_inventory", "ending_backlog")

@@ -1,4 +1,8 @@
-"""What the streaming jobs remember of each key between batches."""
+"""What the streaming jobs remember between batches.
+
+The state is kept by bucket: a fixed number of groups, to which the keys are dealt by hash. A call for each key
+would cost far more than its few rows; a bucket's keys are computed together, on whole columns.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,34 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-BLOCK_ROUNDS = 64
+BUCKETS = 512
+BLOCK_ROUNDS = 512
 VALUES = ("money", "inventory", "backlog")
 
 
+def bucket(*keys: str) -> Column:
+    """The bucket of a row, by the hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def _packed(frame: pd.DataFrame, schema: pa.Schema) -> tuple[bytes]:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema) as writer:
+        writer.write_table(pa.Table.from_pandas(frame, schema, preserve_index=False))
+    return (sink.getvalue().to_pybytes(),)
+
+
+def _unpacked(stored: tuple | None, schema: pa.Schema) -> pd.DataFrame:
+    return (pa.ipc.open_stream(bytes(stored[0])).read_all() if stored else schema.empty_table()).to_pandas()
+
+
 class SnapshotRounds(StatefulProcessor):
-    """The snapshots of one company in one run, as blocks of ``BLOCK_ROUNDS`` rounds.
+    """The snapshots of a bucket's companies, in blocks of ``BLOCK_ROUNDS`` rounds, and which blocks each company has.
 
     For each snapshot that changes its round, returns the round and the one after it, each beside the round
     before. Of several snapshots of a round the one with the largest ``seq`` counts.
@@ -22,48 +46,51 @@ class SnapshotRounds(StatefulProcessor):
 
     ENDINGS = ", ".join(f"ending_{v} double" for v in VALUES) + ", " + ", ".join(f"previous_ending_{v} double" for v in VALUES)
     OUTPUT = f"run_id string, company string, round long, arrived boolean, has_previous boolean, {ENDINGS}"
+    COMPANY = ["run_id", "company"]
+    PLACES = pa.schema([("run_id", pa.string()), ("company", pa.string()), ("block", pa.int64())])
+    ROWS = pa.schema([("run_id", pa.string()), ("company", pa.string()), ("round", pa.int64()), ("seq", pa.int64()), *((v, pa.float64()) for v in VALUES)])
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        columns = ", ".join(f"{v} array<double>" for v in VALUES)
-        self.blocks = handle.getMapState("blocks", "block long", f"round array<long>, seq array<long>, {columns}")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        known: dict[int, dict[int, tuple]] = {}  # the blocks that this batch needs
+        self.blocks = handle.getMapState("blocks", "block long", "rows binary")
+        self.places = handle.getValueState("places", "places binary")
 
-        def block(number: int) -> dict[int, tuple]:
-            if number not in known:
-                stored = self.blocks.getValue((number,)) if self.blocks.containsKey((number,)) else None
-                known[number] = {int(r): values for r, *values in zip(*stored, strict=True)} if stored else {}
-            return known[number]
+    def _read(self, blocks: set[int]) -> list[pd.DataFrame]:
+        return [_unpacked(self.blocks.getValue((int(b),)), self.ROWS) for b in sorted(blocks)]
 
-        arrived = set()
-        for frame in rows:
-            for number, seq, *values in frame[["round", "seq", *VALUES]].itertuples(index=False):
-                number, held = int(number), block(int(number) // BLOCK_ROUNDS)
-                if number not in held or seq > held[number][0]:
-                    held[number] = (int(seq), *(None if pd.isna(v) else float(v) for v in values))
-                    arrived.add(number)
-        for number in {r // BLOCK_ROUNDS for r in arrived}:
-            ordered = sorted(known[number].items())
-            self.blocks.updateValue((number,), ([r for r, _ in ordered], *(list(c) for c in zip(*(v for _, v in ordered), strict=True))))
-
-        def neighbour(number: int, step: int) -> int | None:
-            """The next round that has a snapshot, after (1) or before (-1) this one."""
-            at = number // BLOCK_ROUNDS
-            inside = [r for r in block(at) if (r - number) * step > 0]
-            if not inside and not block(at + step):
-                others = [b for (b,) in self.blocks.keys() if (b - at) * step > 0]
-                inside = list(block(min(others, key=lambda b: abs(b - at)))) if others else []
-            return min(inside or block(at + step), key=lambda r: abs(r - number), default=None)
-
-        changed = arrived | {r for r in (neighbour(n, 1) for n in arrived) if r is not None}
-        out = []
-        for number in sorted(changed):
-            before = neighbour(number, -1)
-            previous = (None,) * 3 if before is None else block(before // BLOCK_ROUNDS)[before][1:]
-            out.append((*key, number, number in arrived, before is not None, *block(number // BLOCK_ROUNDS)[number][1:], *previous))
-        names = [column.split()[0] for column in self.OUTPUT.split(", ")]
-        yield pd.DataFrame(out, columns=names).astype({n: "float64" for n in names[5:]})
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        new = pd.concat([frame[self.ROWS.names] for frame in rows], ignore_index=True)
+        places = _unpacked(self.places.get(), self.PLACES)
+        stored, touched = set(places["block"]), set(new["round"] // BLOCK_ROUNDS)
+
+        held = pd.concat([*self._read(touched & stored), new], ignore_index=True)
+        held["arrived"] = np.arange(len(held)) >= len(held) - len(new)
+        # the earlier of two equal snapshots stays
+        held = held.sort_values("seq", ascending=False, kind="stable").drop_duplicates([*self.COMPANY, "round"])
+        held["block"] = held["round"] // BLOCK_ROUNDS
+        arrived = held.loc[held["arrived"], [*self.COMPANY, "block"]].drop_duplicates()
+        if arrived.empty:
+            return
+        for number, block in held[held["block"].isin(arrived["block"])].groupby("block"):
+            self.blocks.updateValue((int(number),), _packed(block[self.ROWS.names], self.ROWS))
+
+        # the blocks before and after those in which a company's snapshots arrived may hold neighbours
+        known = len(places)
+        places = pd.concat([places, arrived], ignore_index=True).drop_duplicates()
+        if len(places) > known:
+            self.places.update(_packed(places, self.PLACES))
+        places = places.merge(arrived.assign(arrived=True), "left").sort_values("block")
+        places["arrived"] = places["arrived"].notna()
+        near = places.groupby(self.COMPANY, dropna=False)["arrived"]
+        beside = near.shift(1, fill_value=False) | near.shift(-1, fill_value=False)
+        held = pd.concat([held, *self._read(set(places.loc[beside, "block"]) - touched)], ignore_index=True)
+        held["arrived"] = held["arrived"].eq(True)
+
+        held = held.sort_values("round", ignore_index=True)
+        before = held.groupby(self.COMPANY, dropna=False)[["round", "arrived", *VALUES]].shift(1)
+        changed = held["arrived"] | before["arrived"].eq(True)
+        held, before = held[changed], before[changed]
+        out = held[[*self.COMPANY, "round", "arrived"]].assign(has_previous=before["round"].notna())
+        yield out.assign(**{f"ending_{v}": held[v] for v in VALUES}, **{f"previous_ending_{v}": before[v].astype("float64") for v in VALUES})
 
     def close(self) -> None:
         pass
