@@ -108,7 +108,7 @@ def start_stalled_games_stream(
     stretches of the runs it touched under ``out_dir/batch=<id>``; read them with ``current_stretches``.
     """
     unique = calls.select("call_id", "run_id", "called_at").dropDuplicates(["call_id"])
-    stretches = unique.groupBy("run_id").transformWithStateInPandas(CallStretches(gap), CallStretches.OUTPUT, "update", "none")
+    stretches = unique.select(bucket("run_id"), "run_id", "called_at").groupBy("bucket").transformWithStateInPandas(CallStretches(gap), CallStretches.OUTPUT, "update", "none")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")

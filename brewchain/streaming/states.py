@@ -97,31 +97,37 @@ class SnapshotRounds(StatefulProcessor):
 
 
 class CallStretches(StatefulProcessor):
-    """The stretches of one run in which its calls follow each other within ``gap``."""
+    """The stretches of each of a bucket's runs in which its calls follow each other within ``gap``."""
 
     OUTPUT = "run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, calls long, pause_seconds double"
+    STRETCHES = pa.schema([("run_id", pa.string()), ("started", pa.int64()), ("ended", pa.int64()), ("calls", pa.int64())])
 
     def __init__(self, gap: timedelta):
         self.gap = gap // timedelta(microseconds=1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stretches = handle.getValueState("stretches", "started array<long>, ended array<long>, calls array<long>")
+        self.stretches = handle.getValueState("stretches", "stretches binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        stored = self.stretches.get() if self.stretches.exists() else ([], [], [])
-        started, ended, calls = (np.array(c, np.int64) for c in stored)
-        for frame in rows:
-            times = frame["called_at"].to_numpy("datetime64[us]").astype(np.int64)
-            started, ended = np.concatenate((started, times)), np.concatenate((ended, times))
-            calls = np.concatenate((calls, np.ones(len(times), np.int64)))
-            order = np.argsort(started, kind="stable")
-            started, ended, calls = started[order], np.maximum.accumulate(ended[order]), calls[order]
-            new = np.flatnonzero(np.append(True, started[1:] - ended[:-1] > self.gap))
-            started, calls = started[new], np.add.reduceat(calls, new)
-            ended = ended[np.append(new[1:], len(ended)) - 1]
-        self.stretches.update((started.tolist(), ended.tolist(), calls.tolist()))
-        pause = np.append(np.nan, (started[1:] - ended[:-1]) / 1e6)
-        yield pd.DataFrame({"run_id": key[0], "started_at": started.astype("datetime64[us]"), "ended_at": ended.astype("datetime64[us]"), "calls": calls, "pause_seconds": pause})
+        stored = _unpacked(self.stretches.get(), self.STRETCHES)
+        new = pd.concat([frame[["run_id", "called_at"]] for frame in rows], ignore_index=True)
+        times = new["called_at"].to_numpy("datetime64[us]").astype(np.int64)
+        new = pd.DataFrame({"run_id": new["run_id"], "started": times, "ended": times, "calls": 1})
+        touched = stored["run_id"].isin(new["run_id"])
+
+        both = pd.concat([stored[touched], new], ignore_index=True)
+        both["run"] = pd.factorize(both["run_id"], use_na_sentinel=False)[0]
+        both = both.sort_values(["run", "started"], ignore_index=True)
+        run, started, ended = both["run"].to_numpy(), both["started"].to_numpy(), both.groupby("run")["ended"].cummax().to_numpy()
+        first = np.flatnonzero(np.append(True, (np.diff(run) != 0) | (started[1:] - ended[:-1] > self.gap)))
+        last = np.append(first[1:], len(both)) - 1
+        found = pd.DataFrame({"run_id": both["run_id"].to_numpy()[first], "started": started[first], "ended": ended[last], "calls": np.add.reduceat(both["calls"].to_numpy(), first)})
+        self.stretches.update(_packed(pd.concat([stored[~touched], found], ignore_index=True), self.STRETCHES))
+
+        pause = np.append(np.nan, (started[first[1:]] - ended[last[:-1]]) / 1e6)
+        pause[np.append(True, np.diff(run[first]) != 0)] = np.nan
+        at = {f"{c}_at": found[c].to_numpy().astype("datetime64[us]") for c in ("started", "ended")}
+        yield pd.DataFrame({"run_id": found["run_id"], **at, "calls": found["calls"], "pause_seconds": pause})
 
     def close(self) -> None:
         pass

@@ -1,8 +1,10 @@
 """The streams' state: many companies or runs in one call, rounds in blocks far apart, and batches of many files."""
 
+from datetime import datetime, timedelta
+
 import pandas as pd
 
-from brewchain.streaming.states import BLOCK_ROUNDS, SnapshotRounds
+from brewchain.streaming.states import BLOCK_ROUNDS, CallStretches, SnapshotRounds
 
 
 class _State(dict):
@@ -41,3 +43,14 @@ def test_companies_of_a_call_have_their_own_rounds():
     # between two blocks, and an older repeat of a round, which changes nothing
     later = _returned(rounds, snapshots(("a", "Retail", 2 * BLOCK_ROUNDS, 3, 50.0), ("b", "Retail", 2, 0, 60.0)))
     assert brief(later) == [("a", "Retail", 2 * BLOCK_ROUNDS, True, 50.0, 10.0), ("a", "Retail", far, False, 30.0, 50.0)]
+
+
+def test_runs_of_a_call_have_their_own_stretches():
+    # made-up calls
+    at = lambda minute: datetime(2026, 1, 1, 10, minute)
+    calls = lambda *rows: pd.DataFrame([(0, *r) for r in rows], columns=["bucket", "run_id", "called_at"])
+    stretches = CallStretches(timedelta(minutes=10))
+    stretches.init(_Handle())
+    _returned(stretches, calls(("a", at(0)), ("b", at(5)), ("a", at(30))))
+    found = _returned(stretches, calls(("a", at(8))))
+    assert found == [("a", at(0), at(8), 2, None), ("a", at(30), at(30), 1, 22 * 60.0)]
