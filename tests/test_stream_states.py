@@ -1,9 +1,13 @@
 """The streams' state: many companies or runs in one call, rounds in blocks far apart, and batches of many files."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pandas as pd
+from builders import write_tables
 
+from brewchain.plans import queries
+from brewchain.session import checkpoint_root
 from brewchain.streaming.states import BLOCK_ROUNDS, CallStretches, SnapshotRounds
 
 
@@ -54,3 +58,14 @@ def test_runs_of_a_call_have_their_own_stretches():
     _returned(stretches, calls(("a", at(0)), ("b", at(5)), ("a", at(30))))
     found = _returned(stretches, calls(("a", at(8))))
     assert found == [("a", at(0), at(8), 2, None), ("a", at(30), at(30), 1, 22 * 60.0)]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # made-up calls
+    rows = [(n, "a", "Retail", "openai", "m", 1, 2, None, None, datetime(2026, 1, 1)) for n in range(6)]
+    base = write_tables(spark, tmp_path, model_calls=rows)
+    spark.read.parquet(f"{base}/model_calls.parquet").repartition(6).write.parquet(f"{tmp_path}/split/model_calls.parquet")
+    before = set(Path(checkpoint_root(spark)).glob("token-stream-*"))
+    assert [r["calls"] for r in queries.token_usage_stream(spark, f"{tmp_path}/split").collect()] == [6]
+    (work,) = set(Path(checkpoint_root(spark)).glob("token-stream-*")) - before
+    assert [c.name for c in (work / "checkpoint/commits").glob("[0-9]*")] == ["0"]
