@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from builders import write_tables
 
 from brewchain.operators import mix
+from brewchain.operators import normalize as nz
 from brewchain.plans.stages import Stages
 from brewchain.session import checkpoint_root
 
@@ -34,3 +36,16 @@ def test_close_removes_only_written_tables(spark):
     assert not os.path.exists(path) and os.path.exists(other)
     with pytest.raises(Exception, match="PATH_NOT_FOUND|FILE_NOT_EXIST|does not exist"):
         spark.read.parquet(os.path.dirname(path)).count()
+
+
+def test_round_starts_and_fees_move_few_rows(spark, tmp_path):
+    # made-up trade: a copied fee, a delivery, and a fee of another spelling
+    rows = [("a", 1, 2, "Factory", "Wholesale", None, 5.0, "backlog_fee", "2026-01-01T10:00:00", None)] * 2
+    rows += [("a", 2, 2, "Factory", "Wholesale", 3, 9.0, "delivery", "2026-01-01T09:00:00", None), ("a", 3, 1, "Retail", "Market", None, 7.0, "BACKLOG_FEE", None, None)]
+    stages = Stages.from_folder(spark, write_tables(spark, tmp_path, trade_log=rows))
+    fees = nz.backlog_fees(stages.tables.trade_log)
+    expected = stages.transactions.where("type_norm = 'backlog_fee'").select(*fees.columns)
+    assert sorted(map(tuple, fees.collect())) == sorted(map(tuple, expected.collect())) and fees.count() == 2
+    # times are only moved as each task's earliest
+    plan = stages.starts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and [r["round"] for r in stages.starts.collect()] == [2]
