@@ -11,6 +11,7 @@ import pytest
 from brewchain.operators import tokens
 from brewchain.plans import jobs
 from brewchain.sources import documents, run_store
+from brewchain.sources.document_blocks import SEPARATOR
 from brewchain.sources.documents import read_documents, tables_from_documents
 from brewchain.sources.long_documents import read_long_document, write_long_document
 from brewchain.sources.tables import LogTables, read_table
@@ -174,3 +175,10 @@ def test_a_run_is_written_without_holding_its_document(spark, tmp_path):
     assert {d["run_id"]: [t["round"] for t in d["transactions"]] for d in written} == {"a": list(range(1, 10)), 'c "\n': [1, 2]}
     # every row is an element or less
     assert documents.document_parts(tables).selectExpr("max(length(text))").first()[0] < 300
+
+
+def test_a_written_run_can_be_cut_between_elements(spark, tmp_path):
+    tables = tables_from_documents(read_documents(spark, write(tmp_path / "lines.json", run("a", 50))))
+    jobs.export_runs_json(spark, tables, str(tmp_path / "out"))
+    pieces = spark.read.option("lineSep", SEPARATOR).text(str(tmp_path / "out" / "documents"))
+    assert pieces.selectExpr("max(length(value))").first()[0] < 300
