@@ -23,6 +23,7 @@ from brewchain.llm.text_arrays import characters, mix, text_slices
 GRAM = 4  # characters in an n-gram; each takes 16 bits of a 64-bit key
 HASHES = 2
 SLOTS = 1 << 21
+SLICE_BYTES = 250_000  # of text that is looked up together; each character takes several 64-bit numbers
 UNDETERMINED = "und"
 _letters = np.empty(0, dtype=bool)
 
@@ -74,7 +75,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, data, offsets in text_slices(pc.utf8_lower(batch.column(1))):
+            for start, stop, data, offsets in text_slices(pc.utf8_lower(batch.column(1)), SLICE_BYTES):
                 names, scores = _predict(LanguageFilter(*shared.value), data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
 

@@ -28,6 +28,7 @@ SINGLE = 1536  # characters from here on are two symbols, so that all symbols fi
 LOW_BITS = 10  # of a character in the second of two symbols
 CHUNK_BYTES = 64_000_000  # of text that is scored together
 PACK_BYTES = 4_000_000  # of text that is compressed together
+BATCH_ROWS = 100_000
 SLACK = {"bits": 0.2, "repeated": 0.2}
 SCATTER = 4.0  # bits, over the square root of a text's characters
 
@@ -107,8 +108,10 @@ def _asked(packs: pa.Table) -> pa.Table:
     for order in range(ORDER - 1, -1, -1):
         grams = _distinct(grams & np.uint64((1 << BITS * order) - 1))
         named.append(_named(grams, order))
-    grams = np.concatenate(named).view(np.int64)
-    return pa.table({"chunk": pa.array(np.full(len(grams), packs["chunk"][0].as_py(), np.int32)), "gram": pa.array(grams)})
+    # in small batches, because Spark holds a batch as a whole outside of its heap
+    parts = [part.view(np.int64) for some in named for part in np.split(some, range(BATCH_ROWS, len(some), BATCH_ROWS))]
+    chunk = pa.scalar(packs["chunk"][0].as_py(), pa.int32())
+    return pa.Table.from_batches([pa.RecordBatch.from_arrays([pa.repeat(chunk, len(part)), pa.array(part)], ["chunk", "gram"]) for part in parts])
 
 
 def _score(packs: pa.Table, found: pa.Table) -> pa.Table:
