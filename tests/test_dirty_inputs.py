@@ -30,6 +30,23 @@ def test_quantity_recovery(spark):
     assert got == {("a", 1): 1, ("a", 2): 2, ("a", 3): 3, ("b", 1): 2, ("b", 2): None, ("c", 1): 7}
 
 
+def test_quantity_rule_spans_a_long_log(spark):
+    rows = [
+        ("l", 1, 1, "F", "W", None, None, "delivery_fixed", None, '{"units": 3}'),
+        ("l", 10**6, 2, "F", "W", None, None, "delivery_fixed", None, '{"qty": 2}'),
+        ("l", 10**6, 2, "F", "W", None, None, "delivery_fixed", None, '{"qty": 2}'),
+        ("m", 1, 1, "F", "W", None, None, "delivery_fixed", None, '{"units": 3}'),
+        ("m", 10**6, 2, "Market", "W", None, None, "delivery_fixed", None, '{"qty": 2}'),
+    ]
+    log = _tx(spark, rows)
+    assert {(r["run_id"], r["seq"]): r["qty"] for r in nz.normalize_transactions(log).collect()} == {("l", 1): None, ("l", 10**6): 2, ("m", 1): None, ("m", 10**6): 2}
+    deliveries = mix.internal_deliveries(log)
+    # the log is moved once, for which each run's flags are moved three times
+    plan = deliveries._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("REPARTITION_BY_COL"), plan.count("Exchange hashpartitioning")) == (1, 4)
+    assert {(r["run_id"], r["seq"]): r["qty"] for r in deliveries.collect()} == {("l", 1): None, ("l", 10**6): 2, ("m", 1): 3}
+
+
 def test_delivery_types(spark):
     rows = [
         ("r", 1, 1, "F", "W", 1, 1.0, "Delivery", None, '{"order_type": "rush", "kind": "One-Time"}'),
