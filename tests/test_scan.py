@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brewchain.functions.scan import position, prefix_sum, prefix_sums, previous_row, running_max
+from brewchain.functions.scan import position, prefix_sum, prefix_sums, previous_row, running_max, totals_in_blocks
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,23 @@ def test_running_max_ignores_nulls(rows):
     expected = rows.select("run_id", "round", F.max("x").over(w).alias("m"))
     got = running_max(rows, ["run_id"], F.floor(F.col("round") / 10), ["round"], F.col("x"), "m")
     assert sorted(got.select("run_id", "round", "m").collect()) == sorted(expected.collect())
+
+
+def _moves(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_totals_are_scanned_where_they_are_added_up(rows):
+    doubled = rows.union(rows)
+    w = Window.partitionBy("run_id").orderBy("round")
+    expected = doubled.groupBy("run_id", "round").agg(F.coalesce(F.sum("x"), F.lit(0.0)).alias("x")).withColumn("s", F.sum("x").over(w))
+    totals = totals_in_blocks(doubled, ["run_id"], "round", [F.coalesce(F.sum("x"), F.lit(0.0)).alias("x")])
+    got = prefix_sum(totals, ["run_id"], "round", F.col("x"), "s")
+    assert sorted(got.select("run_id", "round", "x", "s").collect()) == sorted(expected.select("run_id", "round", "x", "s").collect())
+    assert "_blk" not in got.columns
+    assert _moves(got) == 2  # the rows, then the blocks
+
+
+def test_a_second_scan_moves_no_rows(rows):
+    once = prefix_sum(rows, ["run_id"], "round", F.col("x"), "s")
+    assert _moves(previous_row(once, ["run_id"], "round", ["s"], "p")) == _moves(once)
