@@ -28,6 +28,7 @@ SINGLE = 1536  # characters from here on are two symbols, so that all symbols fi
 LOW_BITS = 10  # of a character in the second of two symbols
 CHUNK_BYTES = 64_000_000  # of text that is scored together
 PACK_BYTES = 4_000_000  # of text that is compressed together
+COUNT_BYTES = 1_000_000  # of text whose n-grams are counted together, which takes about fifty times as much memory
 BATCH_ROWS = 100_000
 SLACK = {"bits": 0.2, "repeated": 0.2}
 SCATTER = 4.0  # bits, over the square root of a text's characters
@@ -167,7 +168,7 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0), 4_000_000):
+        for _, _, data, offsets in text_slices(batch.column(0), COUNT_BYTES):
             keys, n = np.unique(_keys(data, offsets)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
 
